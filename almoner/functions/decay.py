@@ -1,31 +1,60 @@
 """Decayed running sums (adstock) as window expressions.
 
-``v[i] = decay * v[i-1] + x[i]`` with ``v[-1] = 0`` equals
-``decay**i * sum_{j<=i} x[j] * decay**-j``, one running window sum. The
-index ``i`` is counted from each series' own first row, so the largest power
-is ``decay**-n`` for a series of ``n`` rows: for decay 0.9 that stays finite
-for series of thousands of periods. All terms are non-negative for counts,
-so there is no cancellation. Decay 0 and 1 are handled exactly.
+``v[i] = decay * v[i-1] + x[i]`` with ``v[-1] = 0`` over a gap-free series
+indexed ``i = 0, 1, ...``. Unrolled, ``v[i] = sum_{j<=i} x[j] * decay**(i-j)``.
+
+The series is cut into blocks of ``K`` rows, ``K`` chosen so that
+``decay**K <= 2**-60``. Inside block ``b`` a running window sum of
+``x[j] * decay**-(j - bK)`` gives the block's own part; the whole of block
+``b-1`` adds ``decay**(i - (b-1)K) * T[b-1]``; older blocks weigh at most
+``2**-60`` of their contacts and are left out. Powers never exceed ``2**60``,
+so no decay and no series length can overflow, and every term is a window
+aggregate over the donor's own rows: no shuffle beyond the donor
+partitioning and no per-row Python.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
-from pyspark.sql import Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+PRECISION_BITS = 60
+
+
+def block_rows(decay: float) -> int:
+    """Rows per block: the least K with decay**K <= 2**-60."""
+    return max(1, math.ceil(PRECISION_BITS * math.log(2.0) / -math.log(decay)))
+
 
-def decayed_sum(x: Column, i: Column, decay: float, ordered: WindowSpec) -> Column:
-    """Running decayed sum of ``x`` over ``ordered``; ``i`` is the row index
-    from 0 within the series."""
-    run = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = x.cast("double")
+def with_decayed_sum(df: DataFrame, x: Column, i: Column, decay: float, key: str, order: str,
+                     name: str) -> DataFrame:
+    """Add column ``name``: the decayed running sum of ``x`` per ``key`` in
+    ``order``; ``i`` numbers each series' rows 0, 1, ... (or from -1 for a
+    leading row whose ``x`` is 0)."""
+    x = F.coalesce(x.cast("double"), F.lit(0.0))
+    run = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if decay == 0.0:
-        return x
+        return df.withColumn(name, x)
     if decay == 1.0:
-        return F.sum(x).over(run)
+        return df.withColumn(name, F.sum(x).over(run))
+    k = block_rows(decay)
     d = F.lit(float(decay))
-    return F.pow(d, i) * F.sum(x * F.pow(d, -i)).over(run)
+    blk, off = "_dec_blk", "_dec_off"
+    out = (df.withColumn(blk, F.floor(i / F.lit(k)).cast("long"))
+           .withColumn(off, (i - F.col(blk) * F.lit(k)).cast("int"))
+           .withColumn("_dec_y", x * F.pow(d, -F.col(off))))
+    in_block = Window.partitionBy(key, blk).orderBy(order)
+    out = (out.withColumn("_dec_s", F.sum("_dec_y").over(
+                in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+           .withColumn("_dec_t", F.when(F.col(off) == k - 1, F.sum("_dec_y").over(
+                Window.partitionBy(key, blk)))))
+    before = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.last("_dec_t", ignorenulls=True).over(before)
+    value = (F.pow(d, F.col(off)) * F.col("_dec_s")
+             + F.coalesce(F.pow(d, F.col(off) + F.lit(k)) * prev, F.lit(0.0)))
+    return out.withColumn(name, value).drop(blk, off, "_dec_y", "_dec_s", "_dec_t")
 
 
 def decay_powers(decay: float, n: int) -> list[float]:

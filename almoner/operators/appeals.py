@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.decay import decayed_sum
+from almoner.functions.decay import with_decayed_sum
 from almoner.functions.periods import period_of, period_start
 
 
@@ -56,13 +56,11 @@ def appeal_exposure(counts: DataFrame, decay: float, step: str, last_p: Column |
     if last_p is None:
         last_p = counts.agg(F.max("p")).scalar()
     dense = fill_periods(counts.repartition("donor_id"), last_p, ["contacts"])
-    w = Window.partitionBy("donor_id").orderBy("q")
     first = F.min("q").over(Window.partitionBy("donor_id"))
     contacts = F.coalesce(F.col("contacts"), F.lit(0)).cast("long")
-    return (dense.withColumn("contacts", contacts)
-            .withColumn("_i", F.col("q") - first)
-            .withColumn("exposure", decayed_sum(F.col("contacts"), F.col("_i"), decay, w))
-            .select("donor_id", F.col("q").alias("p"), "contacts", "exposure"))
+    dense = dense.withColumn("contacts", contacts).withColumn("_i", F.col("q") - first)
+    out = with_decayed_sum(dense, F.col("contacts"), F.col("_i"), decay, "donor_id", "q", "exposure")
+    return out.select("donor_id", F.col("q").alias("p"), "contacts", "exposure")
 
 
 def with_period_date(df: DataFrame, step: str, p: str = "p", name: str = "period") -> DataFrame:

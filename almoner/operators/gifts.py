@@ -171,14 +171,16 @@ def donor_funnel(gifts: DataFrame, cfg: RunConfig) -> DataFrame:
         F.count_if(eligible & (F.col("nz") == 1)).alias("one_off"),
         F.count_if(in_history_rule).alias("in_history"),
     )
+    def stage(o: int, name: str, donors: Column, removed: Column | None) -> Column:
+        return F.struct(F.lit(o).alias("o"), F.lit(name).alias("stage"), donors.alias("donors"),
+                        (removed if removed is not None else F.lit(None)).cast("long").alias("removed"))
+
     stages = F.array(
-        F.struct(F.lit(0).alias("o"), F.lit("raw").alias("stage"), F.col("raw").alias("donors"),
-                 F.lit(None).cast("long").alias("removed")),
-        F.struct(F.lit(1), F.lit("nonzero"), F.col("nonzero"), F.col("raw") - F.col("nonzero")),
-        F.struct(F.lit(2), F.lit("eligible"), F.col("eligible"), F.col("nonzero") - F.col("eligible")),
-        F.struct(F.lit(3), F.lit("one_off"), F.col("one_off"), F.lit(None).cast("long")),
-        F.struct(F.lit(4), F.lit("in_history"), F.col("in_history"),
-                 F.col("eligible") - F.col("in_history")),
+        stage(0, "raw", F.col("raw"), None),
+        stage(1, "nonzero", F.col("nonzero"), F.col("raw") - F.col("nonzero")),
+        stage(2, "eligible", F.col("eligible"), F.col("nonzero") - F.col("eligible")),
+        stage(3, "one_off", F.col("one_off"), None),
+        stage(4, "in_history", F.col("in_history"), F.col("eligible") - F.col("in_history")),
     )
     return c.select(F.inline(stages)).select("stage", F.col("donors").cast("long"),
                                              F.col("removed").cast("long"))

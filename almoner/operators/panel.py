@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.config import RunConfig
-from almoner.functions.decay import decayed_sum
+from almoner.functions.decay import with_decayed_sum
 from almoner.functions.periods import period_end, period_of, period_start, season_codes
 from almoner.operators.appeals import appeal_counts, fill_periods
 from almoner.operators.gifts import considered_gifts, config_flag, sample_donor_ids
@@ -155,11 +155,12 @@ def dense_rows(dp: DonorPeriods) -> DataFrame:
         F.lag("s_recency").over(w).alias("recency"),
         F.lag("s_frequency").over(w).alias("frequency"),
         F.lag("s_monetary").over(w).alias("monetary"),
-        decayed_sum(contacts, F.col("q") - F.col("first_p") - 1, cfg.decay_coefficient, w).alias("exposure"),
         F.when(F.col("q") == L + 1, F.lit(None).cast("int"))
          .otherwise((F.col("rows") > 0).cast("int")).alias("label"),
         s1.alias("season_1"), s2.alias("season_2"),
     ).withColumn("contacts", contacts)
+    d = with_decayed_sum(d, F.col("contacts"), F.col("q") - F.col("first_p") - 1, cfg.decay_coefficient,
+                         "donor_id", "q", "exposure")
     return d.withColumn("period", period_start(F.col("q"), cfg.time_step))
 
 
