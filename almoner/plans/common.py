@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,10 +37,13 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 def read_sql(name: str) -> str:
-    """A reference SQL statement stored beside the job modules."""
+    """A reference SQL statement stored beside the job modules. A line
+    ``@other@`` inside it stands for the statement ``other.sql``, so derived
+    statements reuse the panel statement as a subquery."""
     path = os.path.join(os.path.dirname(__file__), f"{name}.sql")
     with open(path) as f:
-        return f.read()
+        text = f.read()
+    return re.sub(r"@([a-z_]+)@", lambda m: read_sql(m.group(1)), text)
 
 
 def ensure_cols(df: DataFrame, cols: list[str]) -> DataFrame:
