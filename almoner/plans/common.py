@@ -48,3 +48,26 @@ def read_sql(name: str) -> str:
 
 def ensure_cols(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*cols)
+
+
+def shared_folder(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder, if the session names one."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    return base.rstrip("/") if base else None
+
+
+def stage(df: DataFrame, folder: str | None, name: str) -> DataFrame:
+    """Write ``df`` as the staged table ``name`` under ``folder`` and read it
+    back, cutting the lineage so a lost executor recomputes from the table,
+    not from the raw inputs. A table already complete there (a ``_SUCCESS``
+    marker) is reused, so a stopped run resumes from its last staged table.
+    Without a shared folder the table is kept in Spark's block store."""
+    if folder is None:
+        return df.persist()
+    path = f"{folder}/{name}"
+    spark = df.sparkSession
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
