@@ -10,6 +10,8 @@ brought together, and they are broadcast back. The result is a permutation of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,3 +46,26 @@ def hash_rank(df: DataFrame, keys: list[str], seed: int, rank_col: str = "rank",
     if total_col:
         ranked = ranked.withColumn(total_col, F.col("_rank_total").cast("long"))
     return ranked.drop(h, b, "_rank_offset", "_rank_total")
+
+
+def sorted_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
+                keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Number rows 1..n in ``order`` (which must be total) without a
+    single-partition window: the sort range-partitions the rows, each row
+    takes its index within its sorted partition, and each partition adds the
+    row count of all earlier partitions (one small row per partition).
+
+    The tagged rows are read twice, so ``keep`` should pin them (write them
+    as a staged table); otherwise they are persisted."""
+    pid, idx = "_rank_pid", "_rank_idx"
+    ordered = df.orderBy(*order)
+    tagged = ordered.select("*", F.spark_partition_id().alias(pid),
+                            F.monotonically_increasing_id().alias("_rank_mid"))
+    tagged = tagged.withColumn(idx, F.col("_rank_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    tagged = keep(tagged) if keep is not None else tagged.persist()
+    counts = tagged.groupBy(pid).agg(F.count(F.lit(1)).alias("_rank_n"))
+    before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(pid, F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).alias("_rank_off"))
+    ranked = tagged.join(F.broadcast(offsets), pid)
+    return ranked.withColumn(rank_col, (F.col("_rank_off") + F.col(idx) + 1).cast("int")).drop(
+        pid, idx, "_rank_mid", "_rank_off")

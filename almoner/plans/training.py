@@ -78,11 +78,12 @@ def prepare(spark: SparkSession, data_dir: str, run_id: int = 1, cfg: RunConfig
     return run
 
 
-def scaled_deployment(run: PreparedRun) -> DataFrame:
+def scaled_deployment(run: PreparedRun, deploy: DataFrame | None = None) -> DataFrame:
     """Deployment windows as the model sees them: scaled once, contacts
-    dropped, padding flag cleared, causal features added."""
-    d = run.deploy.drop("contacts")
-    d = S.scale_columns(d, run.scalers).withColumn("is_padded", F.lit(0))
+    dropped, padding flag cleared, causal features added. The unscaled
+    exposure stays as ``raw_exposure``."""
+    d = (run.deploy if deploy is None else deploy).drop("contacts")
+    d = S.scale_columns(d, run.scalers, keep_raw=("exposure",)).withColumn("is_padded", F.lit(0))
     return M.window_features(d, keys=("donor_id",))
 
 
@@ -228,14 +229,17 @@ def train_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                               F.col("value").alias("balanced_accuracy"))
 
 
-def history_scores(run: PreparedRun, tm: TrainedModel) -> DataFrame:
+def history_scores(run: PreparedRun, tm: TrainedModel, deploy: DataFrame | None = None) -> DataFrame:
     """Deployment window rows scored with the padding flag cleared."""
-    return M.score(scaled_deployment(run), tm.coef)
+    return M.score(scaled_deployment(run, deploy), tm.coef)
 
 
-def history_accuracy_of(run: PreparedRun, tm: TrainedModel) -> DataFrame:
-    n = run.cfg.window_size - run.cfg.horizon
-    s = history_scores(run, tm).filter(F.col("pos") < n)
+def history_accuracy_of(run: PreparedRun, tm: TrainedModel, horizon: int | None = None,
+                        deploy: DataFrame | None = None) -> DataFrame:
+    """Accuracy of the model on the labelled rows of each deployment window
+    (the W - H rows before the planned periods)."""
+    n = run.cfg.window_size - (horizon or run.cfg.horizon)
+    s = history_scores(run, tm, deploy).filter(F.col("pos") < n)
     return s.groupBy("donor_id").agg(
         F.avg(F.when(F.col("label").isNotNull(), (F.col("predicted") == F.col("label")).cast("double")))
         .alias("acc")).select("donor_id", "acc", F.lit(n).cast("int").alias("n"))
@@ -246,9 +250,10 @@ def history_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_accuracy_of(run, tm)
 
 
-def confidence_of(run: PreparedRun, tm: TrainedModel) -> DataFrame:
-    n = run.cfg.window_size - run.cfg.horizon
-    h = history_accuracy_of(run, tm)
+def confidence_of(run: PreparedRun, tm: TrainedModel, horizon: int | None = None,
+                  deploy: DataFrame | None = None) -> DataFrame:
+    n = run.cfg.window_size - (horizon or run.cfg.horizon)
+    h = history_accuracy_of(run, tm, horizon, deploy)
     return h.select("donor_id", "acc", M.confidence(F.col("acc"), n, run.cfg.window_size).alias("confidence"))
 
 
