@@ -65,7 +65,7 @@ def parse_lines(text_lines: DataFrame) -> DataFrame:
     header_ok = F.col("names").isNotNull() & F.forall(
         F.array(*[F.lit(n) for n in FIELDS]), lambda n: F.array_contains(F.col("names"), n)) & (
         F.size("names") == len(FIELDS))
-    parsed_date = F.try_to_date(date, F.lit("yyyy-MM-dd"))
+    parsed_date = F.try_to_date(date, "yyyy-MM-dd")
     reason = (F.when(~header_ok, "header")
               .when(F.size("_f") != len(FIELDS), "field count")
               .when(F.col("_bad_quote"), "quoting")

@@ -48,8 +48,16 @@ def plan_count(horizon: int, lower: int, upper: int, budget: int) -> int:
 
 
 def _digits(idx: Column, horizon: int, lower: int, upper: int) -> list[Column]:
+    """Contacts of each planned period for plan number ``idx``: its digits in
+    base ``upper - lower + 1``, most significant first, plus ``lower``."""
     base = upper - lower + 1
     out = []
+    if base & (base - 1) == 0:
+        bits = base.bit_length() - 1
+        for k in range(horizon):
+            d = F.shiftright(idx, bits * (horizon - 1 - k)).bitwiseAND(F.lit(base - 1))
+            out.append((F.lit(lower) + d).cast("int"))
+        return out
     for k in range(horizon):
         p = base ** (horizon - 1 - k)
         d = F.pmod(F.floor(idx / F.lit(float(p))).cast("long"), F.lit(base)) if p > 1 else F.pmod(idx, F.lit(base))
@@ -91,12 +99,26 @@ def planning_inputs(featured: DataFrame, coef: Coefficients, exposure_scale: Fea
 
 
 def _exposures(e0: Column, digits: list[Column], decay: float) -> list[Column]:
-    out = [e0]
-    for k in range(1, len(digits)):
-        out.append(F.lit(decay) * out[-1] + digits[k])
+    """Exposure of each planned period in closed form: the last real row's
+    exposure decays, and contact ``j`` (from the second planned period on)
+    adds ``decay**(k - j)`` to period ``k``. Flat sums keep the expressions
+    shallow, so whole-stage code generation keeps them in one compiled loop."""
+    out = []
+    for k in range(len(digits)):
+        x = F.lit(float(decay) ** k) * e0
+        for j in range(1, k + 1):
+            x = x + F.lit(float(decay) ** (k - j)) * digits[j].cast("double")
+        out.append(x)
     return out
 
 
+def _probabilities(digits: list[Column], decay: float) -> list[Column]:
+    """Probability of each planned period under the plan ``digits``, from the
+    flat per-donor columns a0.., b0.. and e0."""
+    exps = _exposures(F.col("e0"), digits, decay)
+    return [sigmoid(F.col(f"a{k}") + F.col(f"b{k}") * x) for k, x in enumerate(exps)]
+
+
 def _objectives(probs: list[Column]) -> tuple[Column, Column]:
     h = float(len(probs))
     mean = sum(probs[1:], probs[0]) / F.lit(h)
@@ -105,53 +127,108 @@ def _objectives(probs: list[Column]) -> tuple[Column, Column]:
     return mean, rms
 
 
+def _flat(inputs: DataFrame, horizon: int) -> DataFrame:
+    return inputs.select("donor_id", "e0", *[F.col("a")[k].alias(f"a{k}") for k in range(horizon)],
+                         *[F.col("b")[k].alias(f"b{k}") for k in range(horizon)])
+
+
+def _feasible(inputs: DataFrame, horizon: int, lower: int, upper: int, budget: int) -> tuple[DataFrame, list[Column]]:
+    """Each donor's row repeated for every feasible plan number ``idx``, with
+    the plan's digit expressions."""
+    base = upper - lower + 1
+    gen = _flat(inputs, horizon).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(base ** horizon - 1).cast("long"))).alias("idx"))
+    digits = _digits(F.col("idx"), horizon, lower, upper)
+    total = sum(digits[1:], digits[0])
+    return gen.filter(total <= budget), digits
+
+
 def score_all_plans(inputs: DataFrame, horizon: int, lower: int, upper: int, budget: int, decay: float) -> DataFrame:
     """One row per donor and feasible plan: idx (lexicographic number),
     contacts, n_contacts, exposure and probs arrays, mean and rms."""
+    rows, digits = _feasible(inputs, horizon, lower, upper, budget)
+    exps = _exposures(F.col("e0"), digits, decay)
+    probs = _probabilities(digits, decay)
+    mean, rms = _objectives(probs)
+    return rows.select("donor_id", "idx", F.array(*digits).alias("contacts"),
+                       sum(digits[1:], digits[0]).cast("int").alias("n_contacts"),
+                       F.array(*exps).alias("exposure"), F.array(*probs).alias("probs"),
+                       mean.alias("mean"), rms.alias("rms"))
+
+
+# The objective is compared rounded to 12 decimal places.
+VALUE_SCALE = 10 ** 12
+
+
+def _best_key(value: Column, n_contacts: Column, idx: Column, horizon: int, lower: int, upper: int,
+              budget: int) -> tuple[Column, bool]:
+    """A key whose maximum is the best plan: highest rounded objective, then
+    fewer contacts, then the lexicographically smaller plan. When the three
+    fit in 63 bits (the usual bounds) it is one long, so the per-donor
+    maximum is a hash aggregate; otherwise a struct."""
     base = upper - lower + 1
-    gen = inputs.select("donor_id", "a", "b", "e0",
-                        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(base ** horizon - 1).cast("long")))
-                        .alias("idx"))
+    idx_bits = max(1, (base ** horizon - 1).bit_length())
+    n_bits = max(1, (upper * horizon).bit_length())
+    v = F.bround(value, 12)
+    if VALUE_SCALE.bit_length() + n_bits + idx_bits <= 62:
+        packed = ((F.round(v * F.lit(float(VALUE_SCALE))).cast("long") * F.lit(1 << (n_bits + idx_bits)))
+                  + (F.lit((1 << n_bits) - 1) - n_contacts.cast("long")) * F.lit(1 << idx_bits)
+                  + (F.lit((1 << idx_bits) - 1) - idx))
+        return packed, True
+    return F.struct(v.alias("v"), (-n_contacts).alias("n"), (-idx).alias("i")), False
+
+
+def best_plan_numbers(inputs: DataFrame, horizon: int, lower: int, upper: int, budget: int, decay: float,
+                      objective: str) -> DataFrame:
+    """(donor_id, idx): each donor's best feasible plan by ``objective``.
+
+    Only the objective is computed per candidate, inline, and the per-donor
+    maximum combines map-side; the inputs are partitioned by donor, so the
+    aggregate adds no shuffle."""
+    if objective not in OBJECTIVES:
+        raise ValueError(f"objective must be one of {OBJECTIVES}")
+    rows, digits = _feasible(inputs, horizon, lower, upper, budget)
+    mean, rms = _objectives(_probabilities(digits, decay))
+    value = rms if objective == "rms" else mean
+    key, packed = _best_key(value, sum(digits[1:], digits[0]), F.col("idx"), horizon, lower, upper, budget)
+    best = rows.groupBy("donor_id").agg(F.max(key).alias("_k"))
+    if packed:
+        idx_bits = max(1, ((upper - lower + 1) ** horizon - 1).bit_length())
+        mask = (1 << idx_bits) - 1
+        idx = F.lit(mask) - F.col("_k").bitwiseAND(F.lit(mask))
+    else:
+        idx = -F.col("_k.i")
+    return best.select("donor_id", idx.alias("idx"))
+
+
+def evaluate_plans(inputs: DataFrame, chosen: DataFrame, horizon: int, lower: int, upper: int,
+                   decay: float) -> DataFrame:
+    """Contacts, probabilities and objectives of one chosen plan per donor
+    (``chosen``: donor_id, idx)."""
+    j = _flat(inputs, horizon).join(chosen, "donor_id")
     digits = _digits(F.col("idx"), horizon, lower, upper)
-    total = sum(digits[1:], digits[0]).cast("int")
-    with_d = gen.select("donor_id", "a", "b", "e0", "idx", *[d.alias(f"c{k}") for k, d in enumerate(digits)],
-                        total.alias("n_contacts")).filter(F.col("n_contacts") <= budget)
-    dcols = [F.col(f"c{k}") for k in range(horizon)]
-    exps = _exposures(F.col("e0"), dcols, decay)
-    e_named = with_d.select("donor_id", "idx", "n_contacts", "a", "b", "e0", *dcols,
-                            *[e.alias(f"x{k}") for k, e in enumerate(exps)])
-    probs = [sigmoid(F.col("a")[k] + F.col("b")[k] * F.col(f"x{k}")) for k in range(horizon)]
-    p_named = e_named.select("donor_id", "idx", "n_contacts", *dcols, *[F.col(f"x{k}") for k in range(horizon)],
-                             *[p.alias(f"p{k}") for k, p in enumerate(probs)])
-    pc = [F.col(f"p{k}") for k in range(horizon)]
-    mean, rms = _objectives(pc)
-    return p_named.select("donor_id", "idx", F.array(*dcols).alias("contacts"), "n_contacts",
-                          F.array(*[F.col(f"x{k}") for k in range(horizon)]).alias("exposure"),
-                          F.array(*pc).alias("probs"), mean.alias("mean"), rms.alias("rms"))
-
-
-def best_plans(scored: DataFrame, objective: str) -> DataFrame:
+    probs = _probabilities(digits, decay)
+    mean, rms = _objectives(probs)
+    return j.select("donor_id", "idx", F.array(*digits).alias("contacts"), F.array(*probs).alias("probs"),
+                    mean.alias("mean"), rms.alias("rms"))
+
+
+def best_plans(inputs: DataFrame, horizon: int, lower: int, upper: int, budget: int, decay: float,
+               objective: str) -> DataFrame:
     """Per donor, the plan with the greatest objective; ties (to 12 decimal
     places) go to fewer contacts, then to the lexicographically smallest
     plan. (donor_id, contacts, value, mean, rms, probs)."""
-    if objective not in OBJECTIVES:
-        raise ValueError(f"objective must be one of {OBJECTIVES}")
-    key = F.struct(F.bround(F.col(objective), 12).alias("v"), (-F.col("n_contacts")).alias("n"),
-                   (-F.col("idx")).alias("i"))
-    best = scored.groupBy("donor_id").agg(
-        F.max_by(F.struct("contacts", "probs", "mean", "rms"), key).alias("_b"))
-    return best.select("donor_id", "_b.contacts", F.col(f"_b.{objective}").alias("value"), "_b.mean", "_b.rms",
-                       "_b.probs")
+    chosen = best_plan_numbers(inputs, horizon, lower, upper, budget, decay, objective)
+    ev = evaluate_plans(inputs, chosen, horizon, lower, upper, decay)
+    return ev.select("donor_id", "contacts", F.col(objective).alias("value"), "mean", "rms", "probs")
 
 
 def default_plan(inputs: DataFrame, horizon: int, decay: float) -> DataFrame:
     """Per donor, the probabilities and objectives with no contacts at all."""
-    zeros = [F.lit(0) for _ in range(horizon)]
-    exps = _exposures(F.col("e0"), zeros, decay)
-    probs = [sigmoid(F.col("a")[k] + F.col("b")[k] * exps[k]) for k in range(horizon)]
+    probs = _probabilities([F.lit(0) for _ in range(horizon)], decay)
     mean, rms = _objectives(probs)
-    return inputs.select("donor_id", F.array(*probs).alias("default_probs"), mean.alias("default_mean"),
-                         rms.alias("default_rms"))
+    return _flat(inputs, horizon).select("donor_id", F.array(*probs).alias("default_probs"),
+                                         mean.alias("default_mean"), rms.alias("default_rms"))
 
 
 def plan_uplift(best: DataFrame, default: DataFrame) -> DataFrame:
@@ -168,3 +245,27 @@ def plan_uplift(best: DataFrame, default: DataFrame) -> DataFrame:
 def search_cost(horizon: int, lower: int, upper: int) -> int:
     """Plans generated per donor by the exact search."""
     return int(math.pow(upper - lower + 1, horizon))
+
+
+# Plan evaluations one search task handles: a few seconds of column
+# arithmetic, small enough that a lost task is cheap to redo.
+PLANS_PER_TASK = 4_000_000
+
+
+def spread_for_search(inputs: DataFrame, horizon: int, lower: int, upper: int,
+                      plans_per_task: int = PLANS_PER_TASK) -> DataFrame:
+    """Hash-partition the per-donor search inputs by donor into enough
+    partitions that each task evaluates about ``plans_per_task`` plans.
+
+    The inputs are a few numbers per donor, so by their bytes the whole table
+    would fit one partition, and adaptive execution would coalesce it there;
+    but each donor then expands into ``search_cost`` plans. An explicit
+    partition count is kept as given, and partitioning by donor also serves
+    the per-donor best-plan aggregate, which then needs no further shuffle.
+    """
+    donors = inputs.count()
+    spark = inputs.sparkSession
+    floor = spark.sparkContext.defaultParallelism
+    work = donors * search_cost(horizon, lower, upper)
+    n = max(floor, min(max(donors, 1), math.ceil(work / plans_per_task)))
+    return inputs.repartition(int(n), "donor_id")

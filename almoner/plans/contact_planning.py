@@ -42,7 +42,9 @@ class Planning:
                                   c.decay_coefficient)
 
     def best(self) -> DataFrame:
-        return PL.best_plans(self.all_plans(), self.cfg.objective)
+        c = self.cfg
+        return PL.best_plans(self.inputs, self.horizon, c.lower_bound, c.upper_bound, c.budget,
+                             c.decay_coefficient, c.objective)
 
     def uplift(self) -> DataFrame:
         return PL.plan_uplift(self.best(), PL.default_plan(self.inputs, self.horizon, self.cfg.decay_coefficient))
@@ -61,6 +63,8 @@ def planning(spark: SparkSession, data_dir: str, run_id: int = 1, horizon: int |
     featured = scaled_deployment(run, deploy)
     inputs = PL.planning_inputs(featured, tm.coef, run.scalers["exposure"], run.cfg.window_size, h)
     inputs = stage(inputs, run.folder, f"planning_inputs_h{h}")
+    c = run.cfg
+    inputs = PL.spread_for_search(inputs, h, c.lower_bound, c.upper_bound)
     return Planning(run, tm, h, deploy, inputs)
 
 
@@ -72,7 +76,8 @@ def plan_report(pl: Planning) -> DataFrame:
     c = pl.cfg
     latest = WN.latest_recency(pl.deploy, c.window_size, pl.horizon)
     conf = confidence_of(pl.run, pl.model, pl.horizon, pl.deploy).select("donor_id", "confidence")
-    rep = pl.uplift().join(latest, "donor_id").join(conf, "donor_id")
+    uplift = stage(pl.uplift(), pl.run.folder, f"plan_uplift_h{pl.horizon}")
+    rep = uplift.join(latest, "donor_id").join(conf, "donor_id")
     boost = "rms_boost" if c.objective == "rms" else "mean_boost"
     order = [F.col(boost).desc(), F.col("latest_recency").asc(), F.col("confidence").desc(), F.col("donor_id").asc()]
 
