@@ -82,11 +82,14 @@ class DonorPeriods:
     cfg: RunConfig
 
 
-def donor_periods(gifts: DataFrame, appeals: DataFrame | None, cfg: RunConfig,
-                  counts: DataFrame | None = None) -> DonorPeriods:
+def donor_periods(gifts: DataFrame | None, appeals: DataFrame | None, cfg: RunConfig,
+                  counts: DataFrame | None = None, stats: DataFrame | None = None) -> DonorPeriods:
     """Merge gift and appeal statistics per (donor, period) and apply the
-    donor rules. ``appeals`` may be None for gift-only outputs."""
-    stats = gift_period_stats(gifts, cfg)
+    donor rules. ``appeals`` may be None for gift-only outputs. ``stats``,
+    if given, are gift statistics already reduced by ``gift_period_stats``
+    (for instance kept up to date by a stream) and replace ``gifts``."""
+    if stats is None:
+        stats = gift_period_stats(gifts, cfg)
     parts = stats.withColumn("contacts", F.lit(None).cast("long"))
     if counts is None and appeals is not None:
         counts = appeal_counts(appeals, cfg.time_step)
