@@ -58,7 +58,7 @@ def parse_lines(text_lines: DataFrame) -> DataFrame:
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("names"), F.lit(name))
-        return F.when(pos > 0, F.element_at(F.col("_f"), pos.cast("int")))
+        return F.when(pos > 0, F.try_element_at(F.col("_f"), pos.cast("int")))
 
     gid, cid, date, amount, gtype = (field(n) for n in FIELDS)
     amount_text = F.regexp_replace(amount, r"[$,]", "")
