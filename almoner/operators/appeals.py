@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.decay import with_decayed_sum
+from almoner.functions.lineage import pin
 from almoner.functions.periods import period_of, period_start
 
 
@@ -54,6 +55,7 @@ def appeal_exposure(counts: DataFrame, decay: float, step: str, last_p: Column |
     """Decayed exposure of every recipient, period by period from its first
     appeal to the latest appealed period: (donor_id, p, contacts, exposure)."""
     if last_p is None:
+        counts = pin(counts)
         last_p = counts.agg(F.max("p")).scalar()
     dense = fill_periods(counts.repartition("donor_id"), last_p, ["contacts"])
     first = F.min("q").over(Window.partitionBy("donor_id"))

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from almoner.config import RunConfig
 from almoner.functions.decay import with_decayed_sum
+from almoner.functions.lineage import pin
 from almoner.functions.periods import period_end, period_of, period_start, season_codes
 from almoner.operators.appeals import appeal_counts, fill_periods
 from almoner.operators.gifts import considered_gifts, config_flag, sample_donor_ids
@@ -109,6 +110,7 @@ def donor_periods(gifts: DataFrame | None, appeals: DataFrame | None, cfg: RunCo
             .filter(F.col("_eligible") & F.col("first_p").isNotNull() & F.col("p").isNotNull()
                     & (F.col("p") >= F.col("first_p")))
             .drop("_eligible"))
+    rows = pin(rows)
     last_p = rows.filter(F.col("rows") > 0).agg(F.max("p")).scalar()
     return DonorPeriods(rows, last_p, cfg)
 
