@@ -107,6 +107,16 @@ def score(rows: DataFrame, coef: Coefficients) -> DataFrame:
     return rows.withColumn("probability", p).withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
 
 
+def calibrated(coef: Coefficients, positive_weight: float | None) -> Column:
+    """Probability with the class weighting undone: weighting positives by
+    ``w`` shifts a logistic model's log-odds by ``log w``, so subtracting it
+    gives probabilities on the scale of observed giving rates (prior
+    correction). Use these where a calibrated frequency is needed; plans
+    and the 0.5 class threshold use the weighted probability."""
+    shift = math.log(positive_weight) if positive_weight and positive_weight > 0 else 0.0
+    return sigmoid(coef.logit() - F.lit(shift))
+
+
 def score_with_model(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Score through MLlib's own transform; equals ``score`` up to rounding."""
     from pyspark.ml.functions import vector_to_array
