@@ -21,11 +21,13 @@ import datetime as dt
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,6 +159,8 @@ def read_workbooks(spark: SparkSession, path: str, columns: tuple[str, ...] = GI
     """Rows of every ``.xlsx`` workbook under ``path`` (a folder or glob):
     ``file_name``, ``row_no`` and the requested columns as text, the date
     column as a timestamp. Files are spread over tasks one by one."""
+    # Ship the parser with the task, so executors need not have this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
     # One task per few files; listing is metadata only, contents are read by the tasks.
