@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from almoner.functions.quantiles import exact_quantiles
+
 # Min-max features with the range each is mapped to.
 MINMAX_RANGES = {
     "season_1": (-3.0, 3.0),
@@ -73,7 +75,8 @@ def fit_scalers(train: DataFrame, exact: bool = True, accuracy: int = 10000) ->
     """Scaling statistics over the given training rows, one row per feature.
 
     ``exact`` takes the quartiles of monetary value by linear interpolation
-    between order statistics; otherwise they come from an approximate
+    between order statistics, found by a distributed sort of the distinct
+    values (``functions.quantiles``); otherwise they come from an approximate
     quantile summary whose rank error is at most ``1/accuracy`` of the rows.
     """
     aggs = []
@@ -81,10 +84,14 @@ def fit_scalers(train: DataFrame, exact: bool = True, accuracy: int = 10000) ->
         aggs += [F.min(F.col(f).cast("double")).alias(f"{f}__min"),
                  F.max(F.col(f).cast("double")).alias(f"{f}__max")]
     m = F.col("monetary").cast("double")
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = F.percentile(m, probs) if exact else F.percentile_approx(m, probs, accuracy)
-    aggs.append(q.alias("monetary__q"))
-    row = train.agg(*aggs)
+    if exact:
+        qs = exact_quantiles(train, m, [0.25, 0.5, 0.75])
+        q = F.array(*[F.lit(x).cast("double") for x in qs])
+        row = train.agg(*aggs).select("*", q.alias("monetary__q"))
+    else:
+        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+        aggs.append(F.percentile_approx(m, probs, accuracy).alias("monetary__q"))
+        row = train.agg(*aggs)
     rows = [F.struct(F.lit(f).alias("feature"), F.lit(lo).cast("double").alias("lo"),
                      F.lit(hi).cast("double").alias("hi"), F.col(f"{f}__min").alias("min"),
                      F.col(f"{f}__max").alias("max"), F.lit(None).cast("double").alias("center"),

@@ -50,3 +50,25 @@ def test_sorted_rank_matches_sort(spark):
     want = [r[0] for r in sorted(rows, key=lambda r: (-r[1], r[2], r[0]))]
     assert got == want
     assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, 3001))
+
+
+def test_exact_quantiles_interpolate(spark):
+    from almoner.functions.quantiles import exact_quantiles
+
+    df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (100.0,), (None,)], "m double")
+    assert exact_quantiles(df, "m", [0.25, 0.5, 0.75]) == [1.75, 3.0, 28.0]
+    rnd = random.Random(9)
+    vals = [float(rnd.randint(-50, 500)) for _ in range(4001)]
+    big = spark.createDataFrame([(v,) for v in vals], "m double").repartition(5)
+    s = sorted(vals)
+
+    def interp(q):
+        h = (len(s) - 1) * q
+        lo = int(h)
+        hi = min(lo + 1, len(s) - 1)
+        return s[lo] + (h - lo) * (s[hi] - s[lo])
+
+    got = exact_quantiles(big, "m", [0.0, 0.1, 0.25, 0.5, 0.9, 1.0], partitions=7)
+    assert got == pytest.approx([interp(q) for q in [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]])
+    empty = spark.createDataFrame([(None,)], "m double")
+    assert exact_quantiles(empty, "m", [0.5]) == [None]
