@@ -135,10 +135,11 @@ def dense_rows(dp: DonorPeriods) -> DataFrame:
     carried = _GIFT_MEASURES + ["contacts"]
     d = fill_periods(dp.rows.filter(F.col("p") <= L + 1), L + 1, carried)
     w = Window.partitionBy("donor_id").orderBy("q")
-    look = w.rangeBetween(-(cfg.lookback - 1), 0)
-    n = F.coalesce(F.col("n"), F.lit(0))
-    total = F.coalesce(F.col("total"), F.lit(0)).cast("decimal(28,2)")
-    seen = F.max("last_ts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    # Money in exact whole cents; amounts carry two decimal places.
+    cents = (F.coalesce(F.col("total"), F.lit(0)) * F.lit(100)).cast("long")
+    seen = F.max("last_ts").over(upto)
     days = F.datediff(period_end(F.col("q"), cfg.time_step), F.to_date(seen))
     d = d.select(
         "donor_id", "q", "first_p",
@@ -146,12 +147,18 @@ def dense_rows(dp: DonorPeriods) -> DataFrame:
         (F.coalesce(F.col("rows"), F.lit(0)) + F.coalesce(F.col("rows_after"), F.lit(0)) > 0).alias("active"),
         F.coalesce(F.col("contacts"), F.lit(0)).cast("long").alias("contacts"),
         F.floor(days / F.lit(cfg.recency_days)).cast("long").alias("s_recency"),
-        F.sum(n).over(look).cast("long").alias("s_frequency"),
-        F.sum(total * n.cast("decimal(10,0)")).over(look).alias("_money"),
+        F.sum(n).over(upto).alias("_cum_n"),
+        F.sum(cents * n).over(upto).alias("_cum_money"),
     )
+    # The series is gap-free, so the lookback sum is the running sum minus the
+    # running sum ``lookback`` rows earlier: linear in the series length,
+    # where a sliding frame would re-add the whole frame for every row.
+    k = int(cfg.lookback)
+    d = d.select("*", (F.col("_cum_n") - F.coalesce(F.lag("_cum_n", k).over(w), F.lit(0))).alias("s_frequency"),
+                 (F.col("_cum_money") - F.coalesce(F.lag("_cum_money", k).over(w), F.lit(0))).alias("_money"))
     d = d.withColumn("s_monetary", F.when(F.col("s_frequency") > 0,
-                                          F.col("_money").cast("double") / F.col("s_frequency"))
-                     .otherwise(F.lit(0.0))).drop("_money")
+                                          (F.col("_money").cast("double") / F.lit(100.0)) / F.col("s_frequency"))
+                     .otherwise(F.lit(0.0))).drop("_money", "_cum_n", "_cum_money")
     in_panel = F.col("q") > F.col("first_p")
     contacts = F.when(in_panel, F.col("contacts")).otherwise(F.lit(0)).cast("long")
     s1, s2 = season_codes(F.col("q"), cfg.time_step)
