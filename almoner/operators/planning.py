@@ -132,12 +132,16 @@ def _flat(inputs: DataFrame, horizon: int) -> DataFrame:
                          *[F.col("b")[k].alias(f"b{k}") for k in range(horizon)])
 
 
-def _feasible(inputs: DataFrame, horizon: int, lower: int, upper: int, budget: int) -> tuple[DataFrame, list[Column]]:
+def _feasible(inputs: DataFrame, horizon: int, lower: int, upper: int, budget: int,
+              first_at_lower: bool = False) -> tuple[DataFrame, list[Column]]:
     """Each donor's row repeated for every feasible plan number ``idx``, with
-    the plan's digit expressions."""
+    the plan's digit expressions. With ``first_at_lower`` only plans whose
+    first period holds the lower bound are generated (the first numbers in
+    lexicographic order)."""
     base = upper - lower + 1
+    count = base ** (horizon - 1) if first_at_lower else base ** horizon
     gen = _flat(inputs, horizon).select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(base ** horizon - 1).cast("long"))).alias("idx"))
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias("idx"))
     digits = _digits(F.col("idx"), horizon, lower, upper)
     total = sum(digits[1:], digits[0])
     return gen.filter(total <= budget), digits
@@ -163,12 +167,13 @@ VALUE_SCALE = 10 ** 12
 def _best_key(value: Column, n_contacts: Column, idx: Column, horizon: int, lower: int, upper: int,
               budget: int) -> tuple[Column, bool]:
     """A key whose maximum is the best plan: highest rounded objective, then
-    fewer contacts, then the lexicographically smaller plan. When the three
-    fit in 63 bits (the usual bounds) it is one long, so the per-donor
+    fewer contacts, then the lexicographically smaller plan, among plans
+    numbered below ``base**(horizon - 1)`` (those starting at the lower
+    bound). When the three fit in 63 bits (the usual bounds) it is one long, so the per-donor
     maximum is a hash aggregate; otherwise a struct."""
     base = upper - lower + 1
-    idx_bits = max(1, (base ** horizon - 1).bit_length())
-    n_bits = max(1, (upper * horizon).bit_length())
+    idx_bits = max(1, (base ** (horizon - 1) - 1).bit_length())
+    n_bits = max(1, min(budget, upper * horizon).bit_length())
     v = F.bround(value, 12)
     if VALUE_SCALE.bit_length() + n_bits + idx_bits <= 62:
         packed = ((F.round(v * F.lit(float(VALUE_SCALE))).cast("long") * F.lit(1 << (n_bits + idx_bits)))
@@ -187,13 +192,16 @@ def best_plan_numbers(inputs: DataFrame, horizon: int, lower: int, upper: int, b
     aggregate adds no shuffle."""
     if objective not in OBJECTIVES:
         raise ValueError(f"objective must be one of {OBJECTIVES}")
-    rows, digits = _feasible(inputs, horizon, lower, upper, budget)
+    # The first planned contact leaves exposure unchanged, so a plan with more
+    # than the lower bound there ties with the same plan at the lower bound
+    # and loses on contacts: the best plan always starts at the lower bound.
+    rows, digits = _feasible(inputs, horizon, lower, upper, budget, first_at_lower=True)
     mean, rms = _objectives(_probabilities(digits, decay))
     value = rms if objective == "rms" else mean
     key, packed = _best_key(value, sum(digits[1:], digits[0]), F.col("idx"), horizon, lower, upper, budget)
     best = rows.groupBy("donor_id").agg(F.max(key).alias("_k"))
     if packed:
-        idx_bits = max(1, ((upper - lower + 1) ** horizon - 1).bit_length())
+        idx_bits = max(1, ((upper - lower + 1) ** (horizon - 1) - 1).bit_length())
         mask = (1 << idx_bits) - 1
         idx = F.lit(mask) - F.col("_k").bitwiseAND(F.lit(mask))
     else:
