@@ -9,7 +9,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.config import RunConfig, load_run_config
-from almoner.operators.panel import DonorPeriods, donor_periods
+from almoner.operators.panel import DonorPeriods, donor_periods, panel_rows
 from almoner.sources import tables
 
 
@@ -71,3 +71,27 @@ def stage(df: DataFrame, folder: str | None, name: str) -> DataFrame:
     if not fs.exists(jvm_path):
         df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Part of the staged-table folder name; changed when staged tables change shape.
+CODE_VERSION = "2"
+_PANELS: dict[tuple, DataFrame] = {}
+
+
+def run_folder(spark: SparkSession, data_dir: str, cfg: RunConfig, extra: str = "") -> str | None:
+    """The staged-table folder of one run (inputs and settings), if the
+    session names a shared folder."""
+    if shared_folder(spark) is None:
+        return None
+    return work_dir(spark, "run", data_dir, cfg.to_json(), CODE_VERSION, extra)
+
+
+def staged_panel(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
+    """The run's donor panel (with the period ordinal ``q``), built once and
+    staged in the run's folder, so every job of the run reads the same table
+    instead of rebuilding it from the raw gifts and appeals."""
+    key = (spark.sparkContext.applicationId, data_dir, cfg.to_json())
+    if key not in _PANELS:
+        panel = panel_rows(periods_for_run(spark, data_dir, cfg=cfg))
+        _PANELS[key] = stage(panel, run_folder(spark, data_dir, cfg), "panel")
+    return _PANELS[key]

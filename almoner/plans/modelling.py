@@ -14,14 +14,14 @@ from almoner.functions.ranking import hash_rank
 from almoner.operators import panel as P
 from almoner.operators import scaling as S
 from almoner.operators import windows as WN
-from almoner.plans.common import periods_for_run, run_config
+from almoner.plans.common import run_config, staged_panel
 
 
 def panel_with_ordinal(spark: SparkSession, data_dir: str, run_id: int = 1,
                        cfg: RunConfig | None = None) -> tuple[DataFrame, RunConfig]:
     """Run ``run_id``'s donor panel with the period ordinal ``q``."""
     cfg = cfg or run_config(spark, data_dir, run_id)
-    return P.panel_rows(periods_for_run(spark, data_dir, cfg=cfg)), cfg
+    return staged_panel(spark, data_dir, cfg), cfg
 
 
 def assign_split(donors: DataFrame, test_size: float, seed: int) -> DataFrame:

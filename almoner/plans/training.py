@@ -24,13 +24,12 @@ from almoner.operators import model as M
 from almoner.operators import panel as P
 from almoner.operators import scaling as S
 from almoner.operators import windows as WN
-from almoner.plans.common import periods_for_run, run_config, shared_folder, stage, work_dir
+from almoner.plans.common import run_config, run_folder, stage, staged_panel
 from almoner.plans.modelling import assign_split
 from almoner.sources import tables
 
 # Training effort of the candidate models, in optimiser iterations.
 CANDIDATE_ITERATIONS = (1, 2, 5, 10, 25, 50)
-CODE_VERSION = "1"
 
 
 @dataclass
@@ -48,12 +47,6 @@ _PREPARED: dict[tuple, PreparedRun] = {}
 _TRAINED: dict[tuple, "TrainedModel"] = {}
 
 
-def _folder(spark: SparkSession, data_dir: str, cfg: RunConfig, extra: str = "") -> str | None:
-    if shared_folder(spark) is None:
-        return None
-    return work_dir(spark, "run", data_dir, cfg.to_json(), CODE_VERSION, extra)
-
-
 def prepare(spark: SparkSession, data_dir: str, run_id: int = 1, cfg: RunConfig | None = None) -> PreparedRun:
     """Build, or find staged, the panel, split, scalers and windows of a run.
 
@@ -64,8 +57,8 @@ def prepare(spark: SparkSession, data_dir: str, run_id: int = 1, cfg: RunConfig
     key = (spark.sparkContext.applicationId, data_dir, cfg.to_json())
     if key in _PREPARED:
         return _PREPARED[key]
-    folder = _folder(spark, data_dir, cfg)
-    panel = stage(P.panel_rows(periods_for_run(spark, data_dir, cfg=cfg)), folder, "panel")
+    folder = run_folder(spark, data_dir, cfg)
+    panel = staged_panel(spark, data_dir, cfg)
     split = stage(assign_split(panel, cfg.test_size, cfg.seed), folder, "split")
     train_rows = P.training_panel(panel).join(split.filter(F.col("split") == "train"), "donor_id", "left_semi")
     stats = stage(S.fit_scalers(train_rows), folder, "scalers")
