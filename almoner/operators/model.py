@@ -18,6 +18,7 @@ months but are not calibrated frequencies.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -53,14 +54,40 @@ def with_weights(rows: DataFrame, positive_weight: float | None) -> DataFrame:
     return rows.withColumn("weight", F.when(F.col("label") == 1, F.lit(pw)).otherwise(F.lit(1.0)))
 
 
+def _assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features", handleInvalid="error")
+
+
+def _estimator(iterations: int, reg: float) -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                              maxIter=int(iterations), regParam=reg, elasticNetParam=0.0, tol=1e-9,
+                              standardization=True)
+
+
 def fit(rows: DataFrame, iterations: int, reg: float = 1e-4) -> PipelineModel:
     """Fit the weighted logistic model on featured window rows with
     ``label`` and ``weight``."""
-    assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features", handleInvalid="error")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            maxIter=int(iterations), regParam=reg, elasticNetParam=0.0, tol=1e-9,
-                            standardization=True)
-    return Pipeline(stages=[assembler, lr]).fit(rows.withColumn("label", F.col("label").cast("double")))
+    return Pipeline(stages=[_assembler(), _estimator(iterations, reg)]).fit(
+        rows.withColumn("label", F.col("label").cast("double")))
+
+
+def fit_candidates(rows: DataFrame, iterations: list[int], reg: float = 1e-4,
+                   parallelism: int | None = None) -> list[PipelineModel]:
+    """Fit one model per training effort on the same rows. The feature
+    vectors are assembled and persisted once and every fit reads them (a fit
+    on unpersisted input would cache its own copy); the fits are submitted
+    together so their jobs share the cluster. Each result still starts with
+    the assembler, so it scores raw feature columns."""
+    assembler = _assembler()
+    vectors = (assembler.transform(rows.withColumn("label", F.col("label").cast("double")))
+               .select("features", "label", "weight").persist())
+    try:
+        workers = parallelism or len(iterations)
+        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+            fitted = list(pool.map(lambda k: _estimator(k, reg).fit(vectors), iterations))
+    finally:
+        vectors.unpersist()
+    return [PipelineModel(stages=[assembler, m]) for m in fitted]
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,6 @@ instead of recomputing the panel.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -116,10 +115,7 @@ def train(spark: SparkSession, run: PreparedRun, validation: DataFrame | None =
     else:
         val_rows = featured.join(validation.select("donor_id"), "donor_id", "left_semi").filter(
             F.col("is_padded") == 0)
-    # The candidates are independent jobs over the same staged rows; submitting
-    # them together lets the scheduler run their tasks side by side.
-    with ThreadPoolExecutor(max_workers=len(CANDIDATE_ITERATIONS)) as pool:
-        fits = list(zip(CANDIDATE_ITERATIONS, pool.map(lambda k: M.fit(train_rows, k), CANDIDATE_ITERATIONS)))
+    fits = list(zip(CANDIDATE_ITERATIONS, M.fit_candidates(train_rows, list(CANDIDATE_ITERATIONS))))
     coefs = [(k, M.Coefficients.of(m)) for k, m in fits]
 
     # All candidates are evaluated in one pass over each split.
