@@ -276,4 +276,6 @@ def spread_for_search(inputs: DataFrame, horizon: int, lower: int, upper: int,
     floor = spark.sparkContext.defaultParallelism
     work = donors * search_cost(horizon, lower, upper)
     n = max(floor, min(max(donors, 1), math.ceil(work / plans_per_task)))
+    # Whole waves of tasks: a count just above the cores leaves most idle.
+    n = math.ceil(n / floor) * floor
     return inputs.repartition(int(n), "donor_id")
