@@ -37,7 +37,7 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 def read_sql(name: str) -> str:
-    """A reference SQL statement stored beside the job modules. A line
+    """An SQL statement stating a job's result, stored beside the job modules. A line
     ``@other@`` inside it stands for the statement ``other.sql``, so derived
     statements reuse the panel statement as a subquery."""
     path = os.path.join(os.path.dirname(__file__), f"{name}.sql")
