@@ -90,10 +90,15 @@ def plan_report(pl: Planning) -> DataFrame:
                          "optimized_probs")
 
 
-def segments(spark: SparkSession, data_dir: str, donors: DataFrame, cfg: RunConfig) -> DataFrame:
+def segments(spark: SparkSession, data_dir: str, donors: DataFrame, cfg: RunConfig,
+             folder: str | None = None) -> DataFrame:
     """(segment, donor_id): 'all' for every donor, plus 'one_off' or
-    'repeat' by the run's one-off rule."""
-    one_offs = G.one_off_donors(tables.gifts(spark, data_dir), cfg).select("donor_id", F.lit(True).alias("_one"))
+    'repeat' by the run's one-off rule. The one-off donors are the run's
+    staged table when the preparation run wrote it, so the gift ledger is
+    not scanned again."""
+    one_off_ids = stage(G.one_off_donors(tables.gifts(spark, data_dir), cfg).select("donor_id"), folder,
+                        "one_off_donors")
+    one_offs = one_off_ids.select("donor_id", F.lit(True).alias("_one"))
     d = donors.select("donor_id").distinct().join(one_offs, "donor_id", "left")
     seg = F.array(F.lit("all"), F.when(F.col("_one"), "one_off").otherwise("repeat"))
     return d.select(F.explode(seg).alias("segment"), "donor_id")
@@ -114,7 +119,7 @@ def planned_labels(pl: Planning) -> list[str]:
 def write_plan_report(spark: SparkSession, data_dir: str, pl: Planning, report: DataFrame) -> None:
     if pl.run.folder is None:
         return
-    segs = segments(spark, data_dir, report, pl.cfg)
+    segs = segments(spark, data_dir, report, pl.cfg, pl.run.folder)
     rows = report.join(segs, "donor_id").withColumn("horizon", F.lit(pl.horizon))
     path = f"{pl.run.folder}/results/{pl.cfg.objective}"
     R.write_report(rows, path, planned_labels(pl))
@@ -196,4 +201,4 @@ def plans_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run = prepare(spark, data_dir, 1)
-    return segments(spark, data_dir, run.deploy, run.cfg)
+    return segments(spark, data_dir, run.deploy, run.cfg, run.folder)
