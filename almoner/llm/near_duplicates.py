@@ -34,6 +34,8 @@ from almoner.llm.shipping import ship
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 ROUND_SHINGLES = 1024
+BLOCK_DOCUMENTS = 256
+MATRIX_COLUMNS = 4096
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, 2 * BINS, dtype=np.uint64)
 _ODD = np.random.default_rng(12).integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -96,21 +98,74 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
                  pa.array(bands, pa.list_(pa.int64()))], ["id", "size", "digest", "digest2", "bands"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i, j, data, offsets in slices(batch.column(1)):
+            sets = [own.tobytes() for own in shingle_sets(data, offsets, width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), pa.array(sets, pa.binary())], ["id", "shingles"])
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are at least ``percent`` % similar."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                both = pa.array([left.as_py(), right.as_py()], pa.string())
-                a, b = (own for _, _, data, offsets in slices(both) for own in shingle_sets(data, offsets, width))
+                a, b = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
                 shared = len(np.intersect1d(a, b, assume_unique=True))
-                kept.append(100 * shared >= percent * (len(a) + len(b) - shared) and shared > 0)
+                kept.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("shingles_a"))
+    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("shingles_b"))
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "shingles_a", "shingles_b")
+            .mapInArrow(verify, "a long, b long"))
+
+
+def linked_components(ids: np.ndarray, components: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray],
+                      percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """One link for each two components that similar documents join. All sets
+    are compared at once: a matrix of documents by shingles, times itself,
+    counts what each two have in common. With two blocks, only pairs between
+    them are compared."""
+    sizes = np.array([len(own) for own in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    renumbered = np.cumsum(uses > 1) - 1
+    owner, column = owner[uses[column] > 1], renumbered[column[uses[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, MATRIX_COLUMNS):
+        a, b = np.searchsorted(column, [first, first + MATRIX_COLUMNS])
+        held = np.zeros((len(sets), MATRIX_COLUMNS), np.float32)
+        held[owner[a:b], column[a:b] - first] = 1
+        shared += held @ held.T
+    alike = 100.0 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared.astype(np.float64))
+    alike &= components[:, None] < components[None, :]
+    if blocks.min() != blocks.max():
+        alike &= blocks[:, None] != blocks[None, :]
+    a, b = np.nonzero(alike)
+    _, first = np.unique(np.stack([components[a], components[b]]), axis=1, return_index=True)
+    return ids[a[first]], ids[b[first]]
+
+
+def _links_between_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of one bucket that are in different components.
+    ``members``: bucket, id, component and members of the bucket. Large buckets
+    are cut into blocks, and every two blocks are a task of their own."""
+    def compare(group: pa.Table) -> pa.Table:
+        a, b = linked_components(*(group.column(n).to_numpy() for n in ("id", "component", "block")),
+                                 [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")], percent)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    blocks = F.ceil(F.col("members") / BLOCK_DOCUMENTS).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pairs = (members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .select("bucket", "id", "component", "block", every.alias("other"))
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    return (pairs.join(sets, "id").select("bucket", "low", "high", "id", "component", "block", "shingles")
+            .groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
@@ -134,25 +189,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
               .select("id", "size", F.explode("bands").alias("bucket")))
     shared = pin(banded.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most"))
     members = pin(banded.join(shared.select("bucket", F.col("least").alias("leader")), "bucket"))
-    texts = pin(texts.join(members.select("id").distinct(), "id", "left_semi"))
+    sets = pin(texts.join(members.select("id").distinct(), "id", "left_semi")
+               .mapInArrow(lambda batches: _sets(batches, width), "id long, shingles binary"))
 
     alike = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     sizes = members.select(F.col("id").alias("leader"), F.col("size").alias("leader_size")).distinct()
     led = (members.filter("id <> leader").select("id", "size", "leader").distinct().join(sizes, "leader")
            .filter(alike(F.col("size"), F.col("leader_size"))).select(F.col("leader").alias("a"), F.col("id").alias("b")))
-    links = pin(_verified(led, texts, width, percent))
+    links = pin(_verified(led, sets, percent))
     component = connected_components(links)
 
-    # What a leader did not join: buckets that still hold more than one component.
+    # What leaders did not join: buckets that still hold several components. In a pair, the leader was compared.
     labelled = pin(members.drop("leader").join(component, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-             .filter("least < most").select("bucket"))
-    open_ = pin(labelled.join(mixed, "bucket", "left_semi"))
-    other = open_.select("bucket", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
-    rest = (open_.join(other, "bucket").filter((F.col("id") < F.col("b")) & (F.col("component") != F.col("component_b")))
-            .filter(alike(F.col("size"), F.col("size_b"))).select(F.col("id").alias("a"), "b").distinct()
-            .join(led, ["a", "b"], "left_anti"))
-    more = pin(_verified(rest, texts, width, percent))
+    mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("members"))
+             .filter("least < most and members > 2").select("bucket", "members"))
+    more = pin(_links_between_components(labelled.join(pin(mixed), "bucket"), sets, percent))
     if more.head(1):
         component = connected_components(links.union(more))
 
