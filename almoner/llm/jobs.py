@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm import mixing, near_duplicates, packing, token_counts
+from almoner.llm import languages, licenses, mixing, near_duplicates, packing, text_model, token_counts
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: at least 80% of their runs of four words in common."""
     return near_duplicates.near_duplicates(documents(spark, data_dir), width=4, percent=80)
+
+
+def remainder(divisor: int):
+    """A document's fixed share for holding out: the checksum of its id, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(remainder(4) == 2, F.lit(False))
+    model = languages.fit(docs.filter(~held_out))
+    found = languages.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "lang_shares")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is, by words and by a byte model, learned from six sevenths of them."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(remainder(7) == 2, F.lit(False))
+    scores = text_model.score_texts(docs, docs.filter(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence and rights phrases in every document, with their places."""
+    return licenses.scan_licenses(documents(spark, data_dir)).drop("places")

@@ -23,15 +23,12 @@ from pyspark.sql import functions as F
 
 from almoner.functions.lineage import pin
 from almoner.llm.bytetext import slices, span_hashes
-from almoner.llm.piece_cache import PieceCache, load_tokenizer, solid_pieces
+from almoner.llm.piece_cache import solid_pieces, worker_cache
 from almoner.llm.shipping import ship
 
 CLASSES = 256
 RANK_SALTS = 256
 
-_worker: dict = {}
-
-
 def cut_documents(docs: DataFrame, definition: str, window: int, end_id: int, keep_ids: bool,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of at most ``window`` tokens of every document, in order:
@@ -40,9 +37,7 @@ def cut_documents(docs: DataFrame, definition: str, window: int, end_id: int, ke
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if _worker.get("of") != shared.value:
-            _worker.update(of=shared.value, cache=PieceCache(load_tokenizer(shared.value)))
-        cache = _worker["cache"]
+        cache = worker_cache(shared.value)
         for batch in batches:
             for i, j, data, offsets in slices(batch.column(1)):
                 starts, ends, per_text = solid_pieces(data, offsets)

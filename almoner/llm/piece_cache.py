@@ -113,3 +113,14 @@ class PieceCache:
         ends = np.cumsum(length, dtype=np.int64)
         total = int(ends[-1]) if len(ends) else 0
         return self.pool[np.repeat(at - (ends - length), length) + np.arange(total)]
+
+
+_kept: dict[str, PieceCache] = {}
+
+
+def worker_cache(definition: str) -> PieceCache:
+    """The cache for a tokenizer that this worker keeps from task to task."""
+    if definition not in _kept:
+        _kept.clear()
+        _kept[definition] = PieceCache(load_tokenizer(definition))
+    return _kept[definition]

@@ -17,13 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.bytetext import slices, span_hashes
-from almoner.llm.piece_cache import PieceCache, load_tokenizer, spaced_pieces
+from almoner.llm.piece_cache import load_tokenizer, spaced_pieces, worker_cache
 from almoner.llm.shipping import ship
 
 FREQUENT_SLOTS = 1 << 17
 
-_worker: dict = {}
-
 
 def frequent_lengths(definition: str) -> tuple[np.ndarray, np.ndarray]:
     """(hash, number of tokens) in a table of fixed size for the pre-tokens in
@@ -57,8 +55,7 @@ def count_tokens(docs: DataFrame, definition: str, limit: int = 512,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, keys, counts = shared.value
-        if _worker.get("of") != definition:
-            _worker.update(of=definition, cache=PieceCache(load_tokenizer(definition)))
+        cache = worker_cache(definition)
         for batch in batches:
             n_bytes, n_tokens = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             for i, j, data, offsets in slices(batch.column(1)):
@@ -67,7 +64,7 @@ def count_tokens(docs: DataFrame, definition: str, limit: int = 512,
                 slot = (hashes & np.uint64(len(keys) - 1)).astype(np.int64)
                 tokens = counts[slot].astype(np.int64)
                 rare = np.flatnonzero(keys[slot] != hashes)
-                tokens[rare] = _worker["cache"].spans(hashes[rare], data, starts[rare], ends[rare])[1]
+                tokens[rare] = cache.spans(hashes[rare], data, starts[rare], ends[rare])[1]
                 total = np.append(0, np.cumsum(tokens))
                 last = np.cumsum(per_text)
                 n_bytes[i:j], n_tokens[i:j] = np.diff(offsets), total[last] - total[last - per_text]
