@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm import languages, licenses, mixing, near_duplicates, packing, text_model, token_counts
+from almoner.llm import languages, licenses, mixing, near_duplicates, near_vectors, packing, text_model, token_counts
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +78,12 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence and rights phrases in every document, with their places."""
     return licenses.scan_licenses(documents(spark, data_dir)).drop("places")
+
+
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.9."""
+    return near_vectors.near_vectors(embeddings(spark, data_dir), cosine=0.9)
