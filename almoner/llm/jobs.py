@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm import languages, licenses, mixing, near_duplicates, near_vectors, packing, text_model, token_counts
+from almoner.llm import languages, licenses, mixing, near_duplicates, near_vectors, neighbour_graph, packing, text_model, token_counts
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +87,8 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of at least 0.9."""
     return near_vectors.near_vectors(embeddings(spark, data_dir), cosine=0.9)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return neighbour_graph.nearest_rows(embeddings(spark, data_dir), lambda vec_id: vec_id % 50 == 0, count=5)
