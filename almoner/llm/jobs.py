@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm import languages, licenses, mixing, near_duplicates, near_vectors, neighbour_graph, packing, text_model, token_counts
+from almoner.llm import languages, licenses, mixing, near_duplicates, near_vectors, neighbour_graph, packing, text_model, token_counts, token_matrices
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +92,8 @@ def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one."""
     return neighbour_graph.nearest_rows(embeddings(spark, data_dir), lambda vec_id: vec_id % 50 == 0, count=5)
+
+
+def token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of all documents in packed rows of 2048, with segment ends and positions."""
+    return token_matrices.token_matrices(documents(spark, data_dir), tokenizer_definition("word_bpe_49k.json"), end_id=49407)
