@@ -6,8 +6,8 @@ indexed ``i = 0, 1, ...``. Unrolled, ``v[i] = sum_{j<=i} x[j] * decay**(i-j)``.
 The series is cut into blocks of ``K`` rows, ``K`` chosen so that
 ``decay**K <= 2**-60``. Inside block ``b`` a running window sum of
 ``x[j] * decay**-(j - bK)`` gives the block's own part; the whole of block
-``b-1`` adds ``decay**(i - (b-1)K) * T[b-1]``; older blocks weigh at most
-``2**-60`` of their contacts and are left out. Powers never exceed ``2**60``,
+``b-1`` adds ``decay**(i - (b-1)K) * T[b-1]``, and each older block ``decay**K`` times
+as much per block. Powers never exceed ``2**60``,
 so no decay and no series length can overflow, and every term is a window
 aggregate over the donor's own rows: no shuffle beyond the donor
 partitioning and no per-row Python.
@@ -51,16 +51,8 @@ def with_decayed_sum(df: DataFrame, x: Column, i: Column, decay: float, key: str
            .withColumn("_dec_t", F.when(F.col(off) == k - 1, F.sum("_dec_y").over(
                 Window.partitionBy(key, blk)))))
     before = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.last("_dec_t", ignorenulls=True).over(before)
+    older = F.collect_list("_dec_t").over(before)  # one total for each full block before the row
+    prev = F.aggregate(older, F.lit(0.0), lambda total, t: total * F.lit(float(decay) ** k) + t)
     value = (F.pow(d, F.col(off)) * F.col("_dec_s")
              + F.coalesce(F.pow(d, F.col(off) + F.lit(k)) * prev, F.lit(0.0)))
     return out.withColumn(name, value).drop(blk, off, "_dec_y", "_dec_s", "_dec_t")
-
-
-def decay_powers(decay: float, n: int) -> list[float]:
-    """decay**0 .. decay**(n-1) as plain floats."""
-    out, v = [], 1.0
-    for _ in range(n):
-        out.append(v)
-        v *= decay
-    return out

@@ -9,21 +9,21 @@ AMOUNT_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(28,2)"
 
 
-def parse_amount(text: Column) -> Column:
-    """Strip every ``$`` and ``,`` and read the rest as a signed decimal.
+# A signed decimal with two places at most that are not zero, once '$' and ',' are gone.
+AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,2}0*)?|\.[0-9]{1,2}0*)$"
 
-    ``$1,234.50`` becomes 1234.50 and ``-40.00`` becomes -40. Null stays null.
-    Text that is still no number raises under ANSI casting, on purpose: a
-    malformed ledger amount is an error, not a missing value.
-    """
-    return F.regexp_replace(text, r"[$,]", "").cast(AMOUNT_TYPE)
 
+def try_parse_amount(text: Column) -> Column:
+    """Strip every ``$`` and ``,`` and read the rest as a signed decimal; null
+    when it is no such number or has too many digits.
 
-# A signed decimal with at most two decimal places, once '$' and ',' are gone.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
+    ``$1,234.50`` becomes 1234.50, ``12.500`` 12.50 and ``-40.00`` -40."""
+    cleaned = F.regexp_replace(text, r"[$,]", "")
+    return F.when(cleaned.rlike(AMOUNT_PATTERN), cleaned.try_cast(AMOUNT_TYPE))
 
 
-def try_parse_amount(text: Column) -> Column:
-    """Like parse_amount, but null when the text is not such a number."""
-    cleaned = F.regexp_replace(text, r"[$,]", "")
-    return F.when(cleaned.rlike(AMOUNT_PATTERN), cleaned.cast(AMOUNT_TYPE))
+def parse_amount(text: Column) -> Column:
+    """Like try_parse_amount, but text that is no number raises: a malformed
+    ledger amount is an error, not a missing value. Null stays null."""
+    problem = F.raise_error(F.concat(F.lit("not an amount: "), text))
+    return F.when(text.isNotNull(), F.coalesce(try_parse_amount(text), problem.cast(AMOUNT_TYPE)))

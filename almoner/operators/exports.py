@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.money import AMOUNT_PATTERN, AMOUNT_TYPE, parse_amount
+from almoner.functions.money import AMOUNT_TYPE, parse_amount, try_parse_amount
 
 FIELDS = ("gift_id", "constituent_id", "date", "amount", "type")
 # Commas followed by an even number of quotes up to the end of the line lie
@@ -73,12 +73,12 @@ def parse_lines(text_lines: DataFrame) -> DataFrame:
               .when(~F.coalesce(cid.rlike(INTEGER), F.lit(False)) | cid.try_cast("bigint").isNull(),
                     "constituent_id")
               .when(~F.coalesce(date.rlike(ISO_DATE), F.lit(False)) | parsed_date.isNull(), "date")
-              .when((amount_text != "") & ~amount_text.rlike(AMOUNT_PATTERN), "amount"))
+              .when((amount_text != "") & try_parse_amount(amount).isNull(), "amount"))
     return d.select(
         "file_name", "line_no", "text", reason.alias("reason"),
         gid.try_cast("bigint").alias("gift_id"), cid.try_cast("bigint").alias("constituent_id"),
         parsed_date.alias("gift_date"),
-        F.when(amount_text.rlike(AMOUNT_PATTERN), amount_text.cast(AMOUNT_TYPE)).alias("amount"),
+        try_parse_amount(amount).alias("amount"),
         F.when(gtype != "", gtype).alias("gift_type"))
 
 

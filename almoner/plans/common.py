@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import re
@@ -26,14 +27,10 @@ def periods_for_run(spark: SparkSession, data_dir: str, run_id: int = 1,
 
 def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for a job's staged tables inside the cluster's shared
-    checkpoint folder (``spark.checkpoint.dir``), named by the job and a
-    fingerprint of its inputs, so a rerun on the same inputs finds its own
-    earlier output."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for staged tables")
+    folder, named by the job and a fingerprint of its inputs, so a rerun on
+    the same inputs finds its own earlier output."""
     tag = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
-    return os.path.join(base.rstrip("/"), "almoner", f"{job}-{tag}")
+    return os.path.join(shared_folder(spark), "almoner", f"{job}-{tag}")
 
 
 def read_sql(name: str) -> str:
@@ -46,24 +43,47 @@ def read_sql(name: str) -> str:
     return re.sub(r"@([a-z_]+)@", lambda m: read_sql(m.group(1)), text)
 
 
-def ensure_cols(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*cols)
-
-
-def shared_folder(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, if the session names one."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    return base.rstrip("/") if base else None
-
-
-def stage(df: DataFrame, folder: str | None, name: str) -> DataFrame:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all machines share for staged tables: the checkpoint
+    folder, or the warehouse of a session that names none."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return base.rstrip("/")
+
+
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """A fingerprint of the input tables as they are now (path, size and
+    modification time of every file) and of this library's code. Staged tables
+    and models are kept under it, so changed data or code never meets old ones."""
+    found = [data_dir, _code_fingerprint()]
+    for name in tables.TABLES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
+@functools.cache
+def _code_fingerprint() -> str:
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for part in ("config.py", "functions", "operators", "plans", "sources"):
+        path = os.path.join(root, part)
+        for name in sorted(os.listdir(path)) if os.path.isdir(path) else [""]:
+            if (name or part).endswith(".py"):
+                with open(os.path.join(path, name) if name else path, "rb") as source:
+                    digest.update(source.read())
+    return digest.hexdigest()
+
+
+def stage(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the staged table ``name`` under ``folder`` and read it
     back, cutting the lineage so a lost executor recomputes from the table,
     not from the raw inputs. A table already complete there (a ``_SUCCESS``
-    marker) is reused, so a stopped run resumes from its last staged table.
-    Without a shared folder the table is kept in Spark's block store."""
-    if folder is None:
-        return df.persist()
+    marker) is reused, so a stopped run resumes from its last staged table."""
     path = f"{folder}/{name}"
     spark = df.sparkSession
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
@@ -73,25 +93,21 @@ def stage(df: DataFrame, folder: str | None, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Part of the staged-table folder name; changed when staged tables change shape.
-CODE_VERSION = "2"
 _PANELS: dict[tuple, DataFrame] = {}
 
 
-def run_folder(spark: SparkSession, data_dir: str, cfg: RunConfig, extra: str = "") -> str | None:
-    """The staged-table folder of one run (inputs and settings), if the
-    session names a shared folder."""
-    if shared_folder(spark) is None:
-        return None
-    return work_dir(spark, "run", data_dir, cfg.to_json(), CODE_VERSION, extra)
+def run_folder(spark: SparkSession, data_dir: str, cfg: RunConfig) -> str:
+    """The staged-table folder of one run: its inputs as they are now, and its settings."""
+    return work_dir(spark, "run", input_state(spark, data_dir), cfg.to_json())
 
 
 def staged_panel(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
     """The run's donor panel (with the period ordinal ``q``), built once and
     staged in the run's folder, so every job of the run reads the same table
     instead of rebuilding it from the raw gifts and appeals."""
-    key = (spark.sparkContext.applicationId, data_dir, cfg.to_json())
+    folder = run_folder(spark, data_dir, cfg)
+    key = (spark.sparkContext.applicationId, folder)
     if key not in _PANELS:
         panel = panel_rows(periods_for_run(spark, data_dir, cfg=cfg))
-        _PANELS[key] = stage(panel, run_folder(spark, data_dir, cfg), "panel")
+        _PANELS[key] = stage(panel, folder, "panel")
     return _PANELS[key]

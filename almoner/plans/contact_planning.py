@@ -62,7 +62,7 @@ def planning(spark: SparkSession, data_dir: str, run_id: int = 1, horizon: int |
         run.folder, f"deployment_windows_h{h}")
     featured = scaled_deployment(run, deploy)
     inputs = PL.planning_inputs(featured, tm.coef, run.scalers["exposure"], run.cfg.window_size, h)
-    inputs = stage(inputs, run.folder, f"planning_inputs_h{h}")
+    inputs = stage(inputs, run.folder, f"planning_inputs_h{h}-{tm.tag}")
     c = run.cfg
     inputs = PL.spread_for_search(inputs, h, c.lower_bound, c.upper_bound)
     return Planning(run, tm, h, deploy, inputs)
@@ -76,13 +76,13 @@ def plan_report(pl: Planning) -> DataFrame:
     c = pl.cfg
     latest = WN.latest_recency(pl.deploy, c.window_size, pl.horizon)
     conf = confidence_of(pl.run, pl.model, pl.horizon, pl.deploy).select("donor_id", "confidence")
-    uplift = stage(pl.uplift(), pl.run.folder, f"plan_uplift_h{pl.horizon}")
+    uplift = stage(pl.uplift(), pl.run.folder, f"plan_uplift_h{pl.horizon}-{pl.model.tag}")
     rep = uplift.join(latest, "donor_id").join(conf, "donor_id")
     boost = "rms_boost" if c.objective == "rms" else "mean_boost"
     order = [F.col(boost).desc(), F.col("latest_recency").asc(), F.col("confidence").desc(), F.col("donor_id").asc()]
 
     def keep(df: DataFrame) -> DataFrame:
-        return stage(df, pl.run.folder, f"report_rank_h{pl.horizon}")
+        return stage(df, pl.run.folder, f"report_rank_h{pl.horizon}-{pl.model.tag}")
 
     ranked = sorted_rank(rep, order, "rank", keep=keep)
     return ranked.select("donor_id", "rank", "latest_recency", "confidence", "default_mean", "optimized_mean",
@@ -117,8 +117,6 @@ def planned_labels(pl: Planning) -> list[str]:
 
 
 def write_plan_report(spark: SparkSession, data_dir: str, pl: Planning, report: DataFrame) -> None:
-    if pl.run.folder is None:
-        return
     segs = segments(spark, data_dir, report, pl.cfg, pl.run.folder)
     rows = report.join(segs, "donor_id").withColumn("horizon", F.lit(pl.horizon))
     path = f"{pl.run.folder}/results/{pl.cfg.objective}"

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.operators import exports as X
-from almoner.plans.common import shared_folder, work_dir
+from almoner.operators import panel as P
+from almoner.operators.panel import donor_periods
+from almoner.plans.common import run_config, work_dir
 from almoner.sources import tables
 
 
@@ -21,16 +23,12 @@ def _parsed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return text, X.parse_lines(text)
 
 
-def _output(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    if shared_folder(spark) is None:
-        return None
+def _output(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{work_dir(spark, 'exports', data_dir)}/{name}"
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, parsed: DataFrame) -> None:
-    path = _output(spark, data_dir, "quarantine")
-    if path is not None:
-        X.quarantine(parsed).write.mode("overwrite").parquet(path)
+    X.quarantine(parsed).write.mode("overwrite").parquet(_output(spark, data_dir, "quarantine"))
 
 
 def ingest_gift_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +46,17 @@ def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_gift_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with valid export lines upserted by gift id, newest
-    delivery winning; written as a table when a shared folder is set."""
+    delivery winning; written as a table in the shared folder."""
     _, parsed = _parsed(spark, data_dir)
     write_quarantine(spark, data_dir, parsed)
     merged = X.merge_into_ledger(tables.read_table(spark, data_dir, "gift_ledger"), X.valid_lines(parsed))
     path = _output(spark, data_dir, "merged_ledger")
-    if path is None:
-        return merged
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def panel_from_merged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly donor panel of run 1 over the merged ledger, so that
+    corrections and new export gifts count as if they had always been in it."""
+    merged = merge_gift_exports(spark, data_dir).withColumnRenamed("constituent_id", "donor_id")
+    return P.donor_panel(donor_periods(merged, tables.appeals(spark, data_dir), run_config(spark, data_dir)))

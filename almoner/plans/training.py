@@ -10,6 +10,8 @@ instead of recomputing the panel.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -34,7 +36,7 @@ CANDIDATE_ITERATIONS = (1, 2, 5, 10, 25, 50)
 @dataclass
 class PreparedRun:
     cfg: RunConfig
-    folder: str | None
+    folder: str
     panel: DataFrame          # panel rows with the period ordinal q
     split: DataFrame          # (donor_id, split)
     scalers: dict[str, S.FeatureScale]
@@ -53,10 +55,10 @@ def prepare(spark: SparkSession, data_dir: str, run_id: int = 1, cfg: RunConfig
     kinds use them.
     """
     cfg = cfg or run_config(spark, data_dir, run_id)
-    key = (spark.sparkContext.applicationId, data_dir, cfg.to_json())
+    folder = run_folder(spark, data_dir, cfg)
+    key = (spark.sparkContext.applicationId, folder)
     if key in _PREPARED:
         return _PREPARED[key]
-    folder = run_folder(spark, data_dir, cfg)
     panel = staged_panel(spark, data_dir, cfg)
     split = stage(assign_split(panel, cfg.test_size, cfg.seed), folder, "split")
     train_rows = P.training_panel(panel).join(split.filter(F.col("split") == "train"), "donor_id", "left_semi")
@@ -87,7 +89,12 @@ class TrainedModel:
     candidates: DataFrame
     curve: DataFrame
     positive_weight: float | None
-    path: str | None
+    path: str
+
+    @property
+    def tag(self) -> str:
+        """Names the tables that follow from this very fit."""
+        return hashlib.sha1(repr(self.coef).encode()).hexdigest()[:8]
 
 
 def _positive_weight(windows: DataFrame) -> float | None:
@@ -101,8 +108,10 @@ def train(spark: SparkSession, run: PreparedRun, validation: DataFrame | None =
     ties), save it and reload it.
 
     ``validation`` is a donor table (donor_id); by default the test donors.
+    Its donors are kept out of training, and the model is saved beside the
+    run's own.
     """
-    key = (spark.sparkContext.applicationId, run.folder, run.cfg.to_json())
+    key = (spark.sparkContext.applicationId, run.folder)
     if validation is None and key in _TRAINED:
         return _TRAINED[key]
     featured = M.window_features(run.windows)
@@ -113,6 +122,7 @@ def train(spark: SparkSession, run: PreparedRun, validation: DataFrame | None =
     if validation is None:
         val_rows = featured.filter((F.col("split") == "test") & (F.col("is_padded") == 0))
     else:
+        train_rows = train_rows.join(validation.select("donor_id"), "donor_id", "left_anti")
         val_rows = featured.join(validation.select("donor_id"), "donor_id", "left_semi").filter(
             F.col("is_padded") == 0)
     fits = list(zip(CANDIDATE_ITERATIONS, M.fit_candidates(train_rows, list(CANDIDATE_ITERATIONS))))
@@ -142,11 +152,9 @@ def train(spark: SparkSession, run: PreparedRun, validation: DataFrame | None =
          for i, (k, _) in enumerate(coefs) for s, m in (("train", tr), ("validation", va))],
         "iteration int, split string, loss double, accuracy double")
     chosen = fits[best][1]
-    path = None
-    if run.folder is not None:
-        path = f"{run.folder}/model"
-        chosen.write().overwrite().save(path)
-        chosen = PipelineModel.load(path)
+    path = f"{run.folder}/model" if validation is None else f"{run.folder}/model-{uuid.uuid4().hex}"
+    chosen.write().overwrite().save(path)
+    chosen = PipelineModel.load(path)
     out = TrainedModel(M.Coefficients.of(chosen), chosen, cand, curve, pw, path)
     if validation is None:
         _TRAINED[key] = out
@@ -170,19 +178,20 @@ def prepare_donor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run 1's preparation: the staged panel with each donor's split. Also
     stages the settings, one-off donor ids, scalers and both window kinds."""
     run = prepare(spark, data_dir, 1)
-    if run.folder is not None:
-        stage(spark.createDataFrame([(run.cfg.to_json(),)], "settings string"), run.folder, "settings")
-        stage(G.one_off_donors(tables.gifts(spark, data_dir), run.cfg).select("donor_id"), run.folder,
-              "one_off_donors")
-        stage(G.donor_funnel(tables.gifts(spark, data_dir), run.cfg), run.folder, "donor_funnel")
+    stage(spark.createDataFrame([(run.cfg.to_json(),)], "settings string"), run.folder, "settings")
+    stage(G.one_off_donors(tables.gifts(spark, data_dir), run.cfg).select("donor_id"), run.folder,
+          "one_off_donors")
+    stage(G.donor_funnel(tables.gifts(spark, data_dir), run.cfg), run.folder, "donor_funnel")
     return run.panel.join(run.split, "donor_id").select(*P.PANEL_COLUMNS, "split")
 
 
 def fit_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probabilities of the chosen model for every window row of test donors."""
+    """Probabilities of the chosen model for every window row of test donors:
+    as trained with class weights, and with their effect undone."""
     run, tm = prepared_and_trained(spark, data_dir)
     s = scored_windows(run, tm).filter(F.col("split") == "test")
-    return s.select("donor_id", "window_id", "pos", "probability")
+    return s.select("donor_id", "window_id", "pos", "probability",
+                    M.calibrated(tm.coef, tm.positive_weight).alias("calibrated"))
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,9 +224,8 @@ def train_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     beside the run's staged tables."""
     run, tm = prepared_and_trained(spark, data_dir)
     scored = score_windows(spark, data_dir)
-    if run.folder is not None:
-        stage(tm.curve, run.folder, "learning_curve")
-        stage(M.confusion_matrix(scored), run.folder, "confusion_matrix")
+    stage(tm.curve, run.folder, "learning_curve")
+    stage(M.confusion_matrix(scored), run.folder, "confusion_matrix")
     return M.balanced_accuracy(scored).select("split", "slice", "rows",
                                               F.col("value").alias("balanced_accuracy"))
 

@@ -27,7 +27,6 @@ def bind_gift_columns(raw: DataFrame, id_col: str = "constituent_id", date_col:
     With a key column, rows repeating one gift id are copies of one gift and
     count once. Money held as text is parsed to an exact decimal.
     """
-    df = raw.dropDuplicates([key_col]) if key_col else raw
     amount = F.col(amount_col)
     if dict(raw.dtypes)[amount_col] == "string":
         amount = parse_amount(amount)
@@ -42,7 +41,8 @@ def bind_gift_columns(raw: DataFrame, id_col: str = "constituent_id", date_col:
         amount.alias("amount"),
         F.col(type_col).alias("gift_type"),
     ]
-    return df.select(*cols)
+    # Copies are equal in every column, and comparing whole rows needs no sort.
+    return raw.select(*cols).distinct() if key_col else raw.select(*cols)
 
 
 def bind_appeal_columns(raw: DataFrame, id_col: str = "constituent_id",

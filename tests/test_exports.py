@@ -4,6 +4,8 @@ and the upsert of valid lines into the ledger."""
 import datetime as dt
 import decimal
 
+from pyspark.sql import functions as F
+
 from almoner.operators import exports as X
 
 # Made-up export files; the second uses the other header order.
@@ -63,3 +65,11 @@ def test_merge_newest_delivery_wins(spark):
     assert merged[2].amount == decimal.Decimal("20.00") and merged[2].source_file is None
     assert 900002 in merged and 900003 not in merged
     assert len(merged) == len(set(merged))
+
+
+def test_amounts_keep_exact_values_and_quarantine_the_rest(spark):
+    from almoner.functions.money import try_parse_amount
+
+    texts = ["12.500", "$1,234.50", "-40.00", ".5", "12.505", "12345678901234567890", "n/a", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(try_parse_amount(F.col("t"))).collect()
+    assert [None if r[0] is None else str(r[0]) for r in rows] == ["12.50", "1234.50", "-40.00", "0.50", None, None, None, None]
