@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -46,7 +46,7 @@ def _power_table(base: int, size: int) -> np.ndarray:
     """base**0, base**1, ... modulo 2**64, kept and grown on demand."""
     table = _powers.get(base)
     if table is None or len(table) < size:
-        size = max(size, 1 << 20)
+        size = max(size, SLICE_BYTES + 1)
         table = np.full(size, base, np.uint64)
         table[0] = 1
         table = _powers[base] = np.cumprod(table)

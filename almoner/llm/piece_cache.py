@@ -16,7 +16,7 @@ import numpy as np
 
 from almoner.llm.bytetext import SPACE
 
-POOL_IDS = 1 << 24
+POOL_IDS = 1 << 23
 
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True

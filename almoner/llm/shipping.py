@@ -1,4 +1,4 @@
-"""Sending this library to the Python workers of a cluster."""
+"""Preparing a session for operators that run Python on its workers."""
 
 from __future__ import annotations
 
@@ -8,13 +8,18 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
+BATCH_ROWS = 1000
+
 _shipped: set[str] = set()
 
 
 def ship(spark: SparkSession) -> None:
     """Let every worker import this library, once per application. Workers
-    keep imported modules between tasks, and with them the operators' caches."""
+    keep imported modules between tasks, and with them the operators' caches.
+    Rows hold whole texts, so the session's Arrow batches are kept short."""
     context = spark.sparkContext
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     if context.applicationId in _shipped:
         return
     package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))

@@ -60,7 +60,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found[kind] = [(keys, np.bincount(which, counts).astype(np.int64))]
 
     for batch in batches:
-        for i, j, data, offsets in slices(batch.column(0), 4 << 20):
+        for i, j, data, offsets in slices(batch.column(0), 1 << 20):
             starts, ends, _ = words(data, offsets)
             found[0].append(np.unique(context_keys(data, offsets), return_counts=True))
             found[1].append(np.unique(span_hashes(data, starts, ends, lower=True), return_counts=True))
