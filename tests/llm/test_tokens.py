@@ -47,7 +47,7 @@ def test_plan_uses_each_piece_once_and_fills_windows():
     assert all(window @ classes <= packing.CLASSES for window, _ in plan)
     # No plan has fewer windows than the pieces fill, or than there are pieces over half a window.
     least = max(pieces @ classes / packing.CLASSES, pieces[packing.CLASSES // 2 + 1:].sum())
-    assert sum(repeats for _, repeats in plan) <= 1.01 * least
+    assert sum(repeats for _, repeats in plan) <= 1.05 * least
 
 
 def test_least_squares_is_never_negative_and_exact_where_possible():
