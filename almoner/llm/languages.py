@@ -62,7 +62,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tupl
 
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     counts = (labelled.mapInArrow(count, "lang string, run int, n long")
-              .groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas())  # at most RUNS for each language
+              .groupBy("lang", "run").agg(F.sum("n").alias("n")).toArrow().to_pandas())  # at most RUNS for each language
     names = sorted(counts["lang"].unique())
     table = np.full((RUNS, len(names)), 0.1)
     table[counts["run"].to_numpy(int), np.searchsorted(names, counts["lang"].to_numpy(str)) if names else []] += counts["n"].to_numpy(float)

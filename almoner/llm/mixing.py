@@ -89,7 +89,7 @@ def draw(docs: DataFrame, weight_of: Callable[[int], float], share: float, most:
     rows = (docs.withColumn("mix_size", count(F.col(text_col))).withColumn("mix_order", hashed)
             .withColumn("mix_block", F.pmod(hashed, F.lit(BLOCKS)).cast("int")))
     blocks = (rows.groupBy(F.col(source_col).alias("source"), F.col("mix_block").alias("block"))
-              .agg(F.sum("mix_size").alias("words")).toPandas())
+              .agg(F.sum("mix_size").alias("words")).toArrow().to_pandas())
     names = sorted(blocks["source"].dropna().unique()) + ([None] if blocks["source"].isna().any() else [])
     if not names:
         return rows.withColumns({"mix_source_size": F.lit(0).cast("long"), "mix_target": F.lit(0.0),

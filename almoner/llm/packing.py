@@ -150,7 +150,7 @@ def pack(docs: DataFrame, definition: str, window: int = 2048, end_id: int = 1,
     pieces = pin(cut_documents(docs, definition, window, end_id, keep_ids, id_col, text_col))
     pieces = (pieces.withColumn("class", F.ceil(F.col("length") / unit).cast("int"))
               .withColumn("salt", F.pmod(F.xxhash64("id", "start"), F.lit(RANK_SALTS)).cast("int")))
-    counts = pieces.groupBy("class", "salt").count().toPandas().sort_values(["class", "salt"])  # at most CLASSES * RANK_SALTS
+    counts = pieces.groupBy("class", "salt").count().toArrow().to_pandas().sort_values(["class", "salt"])  # at most CLASSES * RANK_SALTS
     by_class = np.zeros(CLASSES + 1, np.int64)
     np.add.at(by_class, counts["class"].to_numpy(int), counts["count"].to_numpy(int))
 

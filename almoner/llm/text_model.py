@@ -30,7 +30,7 @@ from almoner.llm.shipping import ship
 
 ORDER = 5
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
-TRIE_STRINGS = 1 << 21
+TRIE_STRINGS = 1 << 20
 FREQUENT_WORDS = 1 << 18
 END_WORD = 1
 CACHE = 1 << 21
@@ -126,11 +126,13 @@ class Trie:
         return result
 
 
-def _cached_log10(trie: Trie, keys: np.ndarray) -> np.ndarray:
-    """``trie.log10`` through a table that this worker keeps while it scores with one trie."""
-    if _worker.get("of") is not trie:
-        _worker.update(of=trie, keys=np.zeros(CACHE, np.uint64), values=np.zeros(CACHE, np.float32))
-    known, values = _worker["keys"], _worker["values"]
+def _cached_log10(strings: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
+    """``Trie(*strings).log10``. This worker keeps the trie, and a table of its
+    answers, while it scores with the same strings."""
+    if _worker.get("of") is not strings:
+        _worker.clear()
+        _worker.update(of=strings, trie=Trie(*strings), keys=np.zeros(CACHE, np.uint64), values=np.zeros(CACHE, np.float32))
+    trie, known, values = _worker["trie"], _worker["keys"], _worker["values"]
     slot = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)).astype(np.int64)
     result = values[slot].astype(np.float64)
     missed = np.flatnonzero(known[slot] != keys)
@@ -163,19 +165,19 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         """All keys with at least the count that leaves no more than ``room`` of them."""
         rows = counts.filter(F.col("kind") == kind)
         if kind in sums and sums[kind].kinds > room:
-            by_count = rows.groupBy("n").agg(F.count("*").alias("keys")).toPandas().sort_values("n", ascending=False)
+            by_count = rows.groupBy("n").agg(F.count("*").alias("keys")).toArrow().to_pandas().sort_values("n", ascending=False)
             fits = by_count[by_count["keys"].cumsum() <= room]
             rows = rows.filter(F.col("n") >= int(fits["n"].min()) if len(fits) else F.lit(False))
-        table = rows.select("key", "n").toPandas()
+        table = rows.select("key", "n").toArrow().to_pandas()
         keys = table["key"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(keys)
         return keys[order], table["n"].to_numpy(np.int64)[order]
 
-    shared = spark.sparkContext.broadcast((Trie(*most_frequent(0, TRIE_STRINGS)), *most_frequent(1, FREQUENT_WORDS)))
+    shared = spark.sparkContext.broadcast((most_frequent(0, TRIE_STRINGS), *most_frequent(1, FREQUENT_WORDS)))
     all_frequent = kinds <= FREQUENT_WORDS
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, frequent, frequent_counts = shared.value
+        strings, frequent, frequent_counts = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for i, j, data, offsets in slices(batch.column(1)):
@@ -186,7 +188,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 logs = np.where(known, np.log10(frequent_counts[at] + 1.0), 0.0) if len(frequent) else np.zeros(len(hashes))
                 rare = ~known if not all_frequent else np.zeros(len(hashes), bool)
                 rare_ends = np.append(0, np.cumsum(sums_by_text(rare.astype(np.int64), per_text)))
-                value = _cached_log10(trie, context_keys(data, offsets))
+                value = _cached_log10(strings, context_keys(data, offsets))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(row, row + j - i)), batch.column(0).slice(i, j - i), pa.array(per_text.astype(np.int64)),
                     pa.array(sums_by_text(known.astype(np.int64), per_text)), pa.array(sums_by_text(logs, per_text)),
