@@ -115,22 +115,17 @@ def merge_into_ledger(ledger: DataFrame, valid: DataFrame) -> DataFrame:
     """One current row per gift id: the last valid export line by
     (file_name, line_no) wins over earlier lines and over the ledger.
 
-    Ledger rows and export lines are unioned and reduced per gift id with a
-    partial aggregate, so repeated ledger copies collapse in the same pass
-    and a busy gift id never gathers its rows in one place before the
-    map-side combine.
+    Only the delivery is reduced to its newest lines; ledger rows it does not
+    touch pass an anti-join on the gift id and a hash aggregate that drops
+    their copies, so the ledger is never sorted for a small delivery.
     """
-    base = ledger.select(
-        "gift_id", F.struct(
-            F.col("constituent_id").cast("long").alias("constituent_id"),
-            F.col("date").cast("timestamp_ntz").alias("gift_ts"), parse_amount(F.col("amount")).alias("amount"),
-            F.col("type").alias("gift_type"), F.lit(None).cast("string").alias("source_file")).alias("v"),
-        F.struct(F.lit(0).alias("o"), F.lit("").alias("f"), F.lit(0).alias("l")).alias("k"))
-    upd = valid.select(
-        "gift_id", F.struct(
-            F.col("constituent_id"), F.col("gift_date").cast("timestamp_ntz").alias("gift_ts"),
-            F.col("amount").cast(AMOUNT_TYPE).alias("amount"), F.col("gift_type"),
-            F.col("file_name").alias("source_file")).alias("v"),
-        F.struct(F.lit(1).alias("o"), F.col("file_name").alias("f"), F.col("line_no").alias("l")).alias("k"))
-    merged = base.unionByName(upd).groupBy("gift_id").agg(F.max_by("v", "k").alias("v"))
-    return merged.select("gift_id", "v.constituent_id", "v.gift_ts", "v.amount", "v.gift_type", "v.source_file")
+    line = F.struct("file_name", "line_no")
+    values = F.struct("constituent_id", F.col("gift_date").cast("timestamp_ntz").alias("gift_ts"),
+                      F.col("amount").cast(AMOUNT_TYPE).alias("amount"), "gift_type",
+                      F.col("file_name").alias("source_file"))
+    newest = valid.groupBy("gift_id").agg(F.max_by(values, line).alias("v")).select("gift_id", "v.*")
+    kept = ledger.select(
+        "gift_id", F.col("constituent_id").cast("long").alias("constituent_id"),
+        F.col("date").cast("timestamp_ntz").alias("gift_ts"), parse_amount(F.col("amount")).alias("amount"),
+        F.col("type").alias("gift_type"), F.lit(None).cast("string").alias("source_file"))
+    return kept.join(newest.select("gift_id"), "gift_id", "left_anti").distinct().unionByName(newest)

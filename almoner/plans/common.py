@@ -19,10 +19,11 @@ def run_config(spark: SparkSession, data_dir: str, run_id: int = 1) -> RunConfig
 
 
 def periods_for_run(spark: SparkSession, data_dir: str, run_id: int = 1,
-                    with_appeals: bool = True, cfg: RunConfig | None = None) -> DonorPeriods:
+                    with_appeals: bool = True, cfg: RunConfig | None = None,
+                    gifts: DataFrame | None = None) -> DonorPeriods:
     cfg = cfg or run_config(spark, data_dir, run_id)
     appeals = tables.appeals(spark, data_dir) if with_appeals else None
-    return donor_periods(tables.gifts(spark, data_dir), appeals, cfg)
+    return donor_periods(tables.gifts(spark, data_dir) if gifts is None else gifts, appeals, cfg)
 
 
 def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -96,18 +97,21 @@ def stage(df: DataFrame, folder: str, name: str) -> DataFrame:
 _PANELS: dict[tuple, DataFrame] = {}
 
 
-def run_folder(spark: SparkSession, data_dir: str, cfg: RunConfig) -> str:
-    """The staged-table folder of one run: its inputs as they are now, and its settings."""
-    return work_dir(spark, "run", input_state(spark, data_dir), cfg.to_json())
+def run_folder(spark: SparkSession, data_dir: str, cfg: RunConfig, source: str = "ledger") -> str:
+    """The staged-table folder of one run: its inputs as they are now, its
+    settings, and the name of the gift set it works on."""
+    return work_dir(spark, "run", input_state(spark, data_dir), cfg.to_json(), source)
 
 
-def staged_panel(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
+def staged_panel(spark: SparkSession, data_dir: str, cfg: RunConfig, gifts: DataFrame | None = None,
+                 source: str = "ledger") -> DataFrame:
     """The run's donor panel (with the period ordinal ``q``), built once and
     staged in the run's folder, so every job of the run reads the same table
-    instead of rebuilding it from the raw gifts and appeals."""
-    folder = run_folder(spark, data_dir, cfg)
+    instead of rebuilding it from the raw gifts and appeals. ``gifts``, bound
+    to roles, replaces the gift ledger; ``source`` then names that gift set."""
+    folder = run_folder(spark, data_dir, cfg, source)
     key = (spark.sparkContext.applicationId, folder)
     if key not in _PANELS:
-        panel = panel_rows(periods_for_run(spark, data_dir, cfg=cfg))
+        panel = panel_rows(periods_for_run(spark, data_dir, cfg=cfg, gifts=gifts))
         _PANELS[key] = stage(panel, folder, "panel")
     return _PANELS[key]

@@ -50,9 +50,10 @@ class Planning:
         return PL.plan_uplift(self.best(), PL.default_plan(self.inputs, self.horizon, self.cfg.decay_coefficient))
 
 
-def planning(spark: SparkSession, data_dir: str, run_id: int = 1, horizon: int | None = None) -> Planning:
+def planning(spark: SparkSession, data_dir: str, run_id: int = 1, horizon: int | None = None,
+             run: PreparedRun | None = None) -> Planning:
     """The inputs of the plan search for a run, at its own or another horizon."""
-    run = prepare(spark, data_dir, run_id)
+    run = run or prepare(spark, data_dir, run_id)
     tm = train(spark, run)
     h = int(horizon or run.cfg.horizon)
     if h > run.cfg.window_size or h < 1:
@@ -90,14 +91,12 @@ def plan_report(pl: Planning) -> DataFrame:
                          "optimized_probs")
 
 
-def segments(spark: SparkSession, data_dir: str, donors: DataFrame, cfg: RunConfig,
-             folder: str | None = None) -> DataFrame:
+def segments(run: PreparedRun, donors: DataFrame) -> DataFrame:
     """(segment, donor_id): 'all' for every donor, plus 'one_off' or
     'repeat' by the run's one-off rule. The one-off donors are the run's
     staged table when the preparation run wrote it, so the gift ledger is
     not scanned again."""
-    one_off_ids = stage(G.one_off_donors(tables.gifts(spark, data_dir), cfg).select("donor_id"), folder,
-                        "one_off_donors")
+    one_off_ids = stage(G.one_off_donors(run.gifts, run.cfg).select("donor_id"), run.folder, "one_off_donors")
     one_offs = one_off_ids.select("donor_id", F.lit(True).alias("_one"))
     d = donors.select("donor_id").distinct().join(one_offs, "donor_id", "left")
     seg = F.array(F.lit("all"), F.when(F.col("_one"), "one_off").otherwise("repeat"))
@@ -116,11 +115,13 @@ def planned_labels(pl: Planning) -> list[str]:
     return [row[f"l{k}"] for k in range(pl.horizon)]
 
 
-def write_plan_report(spark: SparkSession, data_dir: str, pl: Planning, report: DataFrame) -> None:
-    segs = segments(spark, data_dir, report, pl.cfg, pl.run.folder)
+def write_plan_report(pl: Planning, report: DataFrame) -> str:
+    """Write the report's CSV files and return their folder."""
+    segs = segments(pl.run, report)
     rows = report.join(segs, "donor_id").withColumn("horizon", F.lit(pl.horizon))
     path = f"{pl.run.folder}/results/{pl.cfg.objective}"
     R.write_report(rows, path, planned_labels(pl))
+    return path
 
 
 # Jobs -----------------------------------------------------------------------
@@ -165,15 +166,21 @@ def plan_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run 1's ranked contact plans; also written as CSV per segment."""
     pl = planning(spark, data_dir, 1)
     rep = plan_report(pl)
-    write_plan_report(spark, data_dir, pl, rep)
+    write_plan_report(pl, rep)
     return rep
 
 
+def plan_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of run 1's written report, as its readers find them."""
+    pl = planning(spark, data_dir, 1)
+    return R.read_report(spark, write_plan_report(pl, plan_report(pl)), planned_labels(pl))
+
+
 def plan_contacts_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run 2: repeat donors only, plans chosen and ranked by mean probability."""
     pl = planning(spark, data_dir, 2)
     rep = plan_report(pl)
-    write_plan_report(spark, data_dir, pl, rep)
+    write_plan_report(pl, rep)
     return rep.drop("default_probs", "optimized_probs")
 
 
@@ -199,4 +206,4 @@ def plans_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run = prepare(spark, data_dir, 1)
-    return segments(spark, data_dir, run.deploy, run.cfg, run.folder)
+    return segments(run, run.deploy)

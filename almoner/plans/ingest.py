@@ -1,10 +1,9 @@
 """Ingest jobs: later gift export files parsed, summarised and merged into
 the gift ledger.
 
-Each function takes (spark, data_dir). Where the session names a shared
-folder (``spark.checkpoint.dir``), the quarantine and the merged ledger are
-written there; the merge overwrites its own output, so rerunning it on the
-same inputs leaves the same table.
+Each function takes (spark, data_dir). The quarantine and the merged ledger
+are tables in the shared folder, kept under the state of the input files, so
+a rerun on the same inputs finds the same tables.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.operators import exports as X
 from almoner.operators import panel as P
-from almoner.operators.panel import donor_periods
-from almoner.plans.common import run_config, work_dir
+from almoner.plans.common import input_state, run_config, stage, staged_panel, work_dir
+from almoner.plans.training import PreparedRun, prepare
 from almoner.sources import tables
 
 
@@ -23,18 +22,14 @@ def _parsed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return text, X.parse_lines(text)
 
 
-def _output(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{work_dir(spark, 'exports', data_dir)}/{name}"
-
-
-def write_quarantine(spark: SparkSession, data_dir: str, parsed: DataFrame) -> None:
-    X.quarantine(parsed).write.mode("overwrite").parquet(_output(spark, data_dir, "quarantine"))
+def _folder(spark: SparkSession, data_dir: str) -> str:
+    return work_dir(spark, "exports", input_state(spark, data_dir))
 
 
 def ingest_gift_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid export lines as typed gifts; invalid ones go to the quarantine."""
     _, parsed = _parsed(spark, data_dir)
-    write_quarantine(spark, data_dir, parsed)
+    stage(X.quarantine(parsed), _folder(spark, data_dir), "quarantine")
     return X.valid_lines(parsed)
 
 
@@ -47,16 +42,23 @@ def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_gift_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with valid export lines upserted by gift id, newest
     delivery winning; written as a table in the shared folder."""
-    _, parsed = _parsed(spark, data_dir)
-    write_quarantine(spark, data_dir, parsed)
-    merged = X.merge_into_ledger(tables.read_table(spark, data_dir, "gift_ledger"), X.valid_lines(parsed))
-    path = _output(spark, data_dir, "merged_ledger")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    valid = ingest_gift_exports(spark, data_dir)
+    merged = X.merge_into_ledger(tables.read_table(spark, data_dir, "gift_ledger"), valid)
+    return stage(merged, _folder(spark, data_dir), "merged_ledger")
+
+
+def _merged_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge_gift_exports(spark, data_dir).withColumnRenamed("constituent_id", "donor_id")
+
+
+def merged_run(spark: SparkSession, data_dir: str, run_id: int = 1) -> PreparedRun:
+    """A run prepared over the merged ledger, for ``training.train`` and
+    ``contact_planning.planning``."""
+    return prepare(spark, data_dir, run_id, gifts=_merged_gifts(spark, data_dir), source="merged ledger")
 
 
 def panel_from_merged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly donor panel of run 1 over the merged ledger, so that
     corrections and new export gifts count as if they had always been in it."""
-    merged = merge_gift_exports(spark, data_dir).withColumnRenamed("constituent_id", "donor_id")
-    return P.donor_panel(donor_periods(merged, tables.appeals(spark, data_dir), run_config(spark, data_dir)))
+    panel = staged_panel(spark, data_dir, run_config(spark, data_dir), _merged_gifts(spark, data_dir), "merged ledger")
+    return panel.select(*P.PANEL_COLUMNS)

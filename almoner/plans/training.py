@@ -42,24 +42,26 @@ class PreparedRun:
     scalers: dict[str, S.FeatureScale]
     windows: DataFrame        # scaled training windows with split
     deploy: DataFrame         # unscaled deployment windows with q
+    gifts: DataFrame          # the gifts it was built from, bound to roles
 
 
 _PREPARED: dict[tuple, PreparedRun] = {}
 _TRAINED: dict[tuple, "TrainedModel"] = {}
 
 
-def prepare(spark: SparkSession, data_dir: str, run_id: int = 1, cfg: RunConfig | None = None) -> PreparedRun:
+def prepare(spark: SparkSession, data_dir: str, run_id: int = 1, cfg: RunConfig | None = None,
+            gifts: DataFrame | None = None, source: str = "ledger") -> PreparedRun:
     """Build, or find staged, the panel, split, scalers and windows of a run.
 
     Scalers are fitted on labelled rows of training donors only; both window
-    kinds use them.
+    kinds use them. ``gifts`` and ``source`` are as in ``staged_panel``.
     """
     cfg = cfg or run_config(spark, data_dir, run_id)
-    folder = run_folder(spark, data_dir, cfg)
+    folder = run_folder(spark, data_dir, cfg, source)
     key = (spark.sparkContext.applicationId, folder)
     if key in _PREPARED:
         return _PREPARED[key]
-    panel = staged_panel(spark, data_dir, cfg)
+    panel = staged_panel(spark, data_dir, cfg, gifts, source)
     split = stage(assign_split(panel, cfg.test_size, cfg.seed), folder, "split")
     train_rows = P.training_panel(panel).join(split.filter(F.col("split") == "train"), "donor_id", "left_semi")
     stats = stage(S.fit_scalers(train_rows), folder, "scalers")
@@ -68,7 +70,8 @@ def prepare(spark: SparkSession, data_dir: str, run_id: int = 1, cfg: RunConfig
     windows = stage(windows.join(split, "donor_id"), folder, "training_windows")
     deploy = stage(WN.deployment_windows(panel, cfg.window_size, cfg.horizon, cfg.time_step, keep_q=True),
                    folder, "deployment_windows")
-    run = PreparedRun(cfg, folder, panel, split, scalers, windows, deploy)
+    run = PreparedRun(cfg, folder, panel, split, scalers, windows, deploy,
+                      tables.gifts(spark, data_dir) if gifts is None else gifts)
     _PREPARED[key] = run
     return run
 
@@ -179,9 +182,9 @@ def prepare_donor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     stages the settings, one-off donor ids, scalers and both window kinds."""
     run = prepare(spark, data_dir, 1)
     stage(spark.createDataFrame([(run.cfg.to_json(),)], "settings string"), run.folder, "settings")
-    stage(G.one_off_donors(tables.gifts(spark, data_dir), run.cfg).select("donor_id"), run.folder,
+    stage(G.one_off_donors(run.gifts, run.cfg).select("donor_id"), run.folder,
           "one_off_donors")
-    stage(G.donor_funnel(tables.gifts(spark, data_dir), run.cfg), run.folder, "donor_funnel")
+    stage(G.donor_funnel(run.gifts, run.cfg), run.folder, "donor_funnel")
     return run.panel.join(run.split, "donor_id").select(*P.PANEL_COLUMNS, "split")
 
 

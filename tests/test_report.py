@@ -36,3 +36,17 @@ def test_write_report(spark, scratch_dir):
     assert first["mean_boost"] == "0.3000000000"
     assert first["2025-08"] == "0.0"
     assert first["2025-08 (default and optimal probability comparison)"] == "0.2000000000 ---> 0.8000000000"
+
+
+def test_written_report_reads_back_in_order(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from almoner.sources.report import read_report
+
+    df = spark.createDataFrame(ROWS, SCHEMA).withColumn("horizon", F.lit(2))
+    out = os.path.join(scratch_dir, "report")
+    write_report(df, out, ["2025-07", "2025-08"])
+    lines = read_report(spark, out, ["2025-07", "2025-08"]).orderBy("segment", "position").collect()
+    assert [(r.segment, r.position, r.donor_id) for r in lines] == [("all", 1, "5"), ("all", 2, "7"), ("repeat", 1, "5")]
+    assert lines[1].contacts == ["0.0", "1.0"] and lines[1].latest_recency == "3" and lines[1].confidence == "0.5"
+    assert lines[1].comparisons[1] == "0.1000000000 ---> 0.3000000000"
