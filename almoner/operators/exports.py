@@ -30,7 +30,7 @@ VALID_COLUMNS = ["file_name", "line_no", "gift_id", "constituent_id", "gift_date
 def decode_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, text): each line's bytes read as ISO-8859-1.
     Repeated deliveries of one (file_name, line_no) count once."""
-    return lines.dropDuplicates(["file_name", "line_no"]).select(
+    return lines.select("file_name", "line_no", "raw").distinct().select(
         "file_name", F.col("line_no").cast("int").alias("line_no"),
         F.decode(F.col("raw"), "ISO-8859-1").alias("text"))
 

@@ -8,13 +8,18 @@ a rerun on the same inputs finds the same tables.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from almoner.config import RunConfig
 from almoner.operators import exports as X
 from almoner.operators import panel as P
 from almoner.plans.common import input_state, run_config, stage, staged_panel, work_dir
 from almoner.plans.training import PreparedRun, prepare
 from almoner.sources import tables
+from almoner.sources.files import read_rows
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -62,3 +67,30 @@ def panel_from_merged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     corrections and new export gifts count as if they had always been in it."""
     panel = staged_panel(spark, data_dir, run_config(spark, data_dir), _merged_gifts(spark, data_dir), "merged ledger")
     return panel.select(*P.PANEL_COLUMNS)
+
+
+@dataclass(frozen=True)
+class FileColumns:
+    """What a user's files call the columns that the panel needs."""
+
+    gift_id: str = "gift_id"
+    donor_id: str = "constituent_id"
+    gift_date: str = "date"
+    appeal_date: str = "date"
+    amount: str = "amount"
+    gift_type: str = "type"
+
+
+def panel_from_files(spark: SparkSession, gift_files: str, appeal_files: str, names: FileColumns = FileColumns(),
+                     cfg: RunConfig = RunConfig()) -> DataFrame:
+    """The donor panel from gift and appeal files, each CSV or workbooks (a path or
+    pattern that ends in .csv or .xlsx), under the user's column names."""
+    def typed(path: str, columns: dict[str, str]) -> DataFrame:
+        rows = read_rows(spark, path, columns)
+        return rows.withColumns({name: F.col(name).cast("long") for name in columns if name.endswith("_id")}
+                                | {"date": F.col("date").cast("timestamp_ntz")})
+
+    gifts = typed(gift_files, {"gift_id": names.gift_id, "constituent_id": names.donor_id, "date": names.gift_date,
+                               "amount": names.amount, "type": names.gift_type})
+    appeals = typed(appeal_files, {"constituent_id": names.donor_id, "date": names.appeal_date})
+    return P.donor_panel(P.donor_periods(tables.bind_gift_columns(gifts), tables.bind_appeal_columns(appeals), cfg))

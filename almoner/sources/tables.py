@@ -62,16 +62,3 @@ def gifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def appeals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appeal log with its id and date bound to roles."""
     return bind_appeal_columns(read_table(spark, data_dir, "appeal_log"))
-
-
-def read_delimited(spark: SparkSession, path: str, date_col: str = "date") -> DataFrame:
-    """Read gift or appeal CSV exports: Latin-1 text with a header row.
-
-    Dates are parsed to timestamps without zone; other columns stay text so
-    that money keeps its exported form until parse_amount reads it.
-    """
-    if not path.lower().endswith(".csv") and "*" not in path:
-        raise ValueError(f"expected .csv input, got {path}")
-    df = (spark.read.option("header", True).option("encoding", "ISO-8859-1")
-          .option("escape", '"').option("inferSchema", False).csv(path))
-    return df.withColumn(date_col, F.to_timestamp_ntz(F.col(date_col)))

@@ -7,7 +7,7 @@ them over tasks, and each task opens its files with the standard zip and XML
 readers (no spreadsheet library is needed). The first sheet is read; its
 first row names the columns.
 
-The result has the same shape as the CSV path (``tables.read_delimited``):
+The result has the same shape as the CSV path (``files.read_delimited``):
 one text column per requested name, except the date column, which becomes a
 timestamp without zone. Spreadsheet dates stored as day serials (days since
 1899-12-30) are converted; text dates are parsed by Spark. Numbers stored as
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import json
 import posixpath
 import re
 import sys
@@ -130,7 +131,7 @@ def parse_workbook(content: bytes) -> list[list[str | None]]:
     return rows
 
 
-def _reader(columns: tuple[str, ...]):
+def _reader(columns: tuple[str, ...], others: bool = False):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for path, content in zip(b["path"], b["content"]):
@@ -138,9 +139,13 @@ def _reader(columns: tuple[str, ...]):
                 if not rows:
                     continue
                 header = [(h or "").strip().lower() for h in rows[0]]
-                pos = {name: header.index(name) if name in header else None for name in columns}
+                wanted = {name: name.strip().lower() for name in columns}
+                pos = {name: header.index(key) if key in header else None for name, key in wanted.items()}
+                rest = [i for i in range(len(header)) if i not in pos.values()]
                 out = {"file_name": [], "row_no": []}
                 out.update({name: [] for name in columns})
+                if others:
+                    out["others"] = []
                 for i, r in enumerate(rows[1:], start=2):
                     if not any(v not in (None, "") for v in r):
                         continue
@@ -150,25 +155,28 @@ def _reader(columns: tuple[str, ...]):
                         p = pos[name]
                         v = r[p] if p is not None and p < len(r) else None
                         out[name].append(None if v == "" else v)
+                    if others:
+                        out["others"].append(json.dumps([r[i] or None if i < len(r) else None for i in rest]))
                 yield pd.DataFrame(out)
     return read
 
 
 def read_workbooks(spark: SparkSession, path: str, columns: tuple[str, ...] = GIFT_COLUMNS,
-                   date_col: str = "date") -> DataFrame:
+                   date_col: str | None = "date", others: bool = False) -> DataFrame:
     """Rows of every ``.xlsx`` workbook under ``path`` (a folder or glob):
     ``file_name``, ``row_no`` and the requested columns as text, the date
-    column as a timestamp. Files are spread over tasks one by one."""
+    column, if named, as a timestamp. With ``others``, a text of that name holds
+    all remaining cells of the row. Files are spread over tasks one by one."""
     # Ship the parser with the task, so executors need not have this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    # One task per few files; listing is metadata only, contents are read by the tasks.
+    # One task per few files, however unevenly the scan packed them.
     n = max(spark.sparkContext.defaultParallelism, files.select("path").count() // 4, 1)
     schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("row_no", T.IntegerType())]
-                          + [T.StructField(c, T.StringType()) for c in columns])
-    rows = files.repartition(n, "path").mapInPandas(_reader(tuple(columns)), schema)
-    return rows.withColumn(date_col, F.to_timestamp_ntz(F.col(date_col)))
+                          + [T.StructField(c, T.StringType()) for c in (*columns, *(["others"] if others else []))])
+    rows = files.repartition(n, "path").mapInPandas(_reader(tuple(columns), others), schema)
+    return rows if date_col is None else rows.withColumn(date_col, F.to_timestamp_ntz(F.col(date_col)))
 
 
 def typed_gifts(rows: DataFrame) -> DataFrame:
