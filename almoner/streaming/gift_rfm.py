@@ -1,39 +1,27 @@
 """Monthly RFM snapshots kept current while gift rows arrive.
 
-Gift rows land as Parquet files in a folder, in the order they are recorded.
-A file stream reads them in micro-batches. Late rows (a gift dated months
-before it was recorded) and rows that change a donor's eligibility (a
-recurring gift that excludes the whole history) are handled exactly, because
-the stream keeps, not snapshots, but their sufficient statistics:
-
-* the ids of the gifts already absorbed, so a re-exported copy of a gift
-  counts once however late it arrives;
-* per (donor, period) the counts, exact decimal sums and latest times of
-  gifts (``operators.panel.gift_period_stats``). These merge by addition
-  and maximum, so a late gift only updates the rows of its own period.
+Late rows (a gift dated months before it was recorded) and rows that change a
+donor's eligibility (a recurring gift that excludes the whole history) are
+handled exactly, because the stream keeps, not snapshots, but their sufficient
+statistics: per (donor, period) the counts, exact decimal sums and latest times
+of gifts (``operators.panel.gift_period_stats``). These merge by addition and
+maximum, so a late gift only adds a row for its own period.
 
 Snapshots are derived from the statistics by the same code as the batch job,
 so after the whole ledger has arrived they equal the batch snapshots row for
-row.
-
-Progress and state survive a stop. Micro-batch ``n`` writes the ids it added
-under ``gift_ids/batch=n`` and the merged statistics as version ``n``, both
-overwritten if the batch is replayed, and reads only versions and ids of
-earlier batches; the stream's checkpoint records which files each batch
-took. A batch replayed after a crash therefore gives the same result, and no
-row is lost or counted twice.
+row. ``streaming.statistics`` says how progress survives a stop.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from almoner.config import RunConfig
 from almoner.operators import panel as P
 from almoner.sources.tables import bind_gift_columns
+from almoner.streaming import statistics
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("gift_id", T.LongType()),
@@ -44,82 +32,18 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("recorded_at", T.TimestampNTZType()),
 ])
 
-_SUM_MEASURES = ["rows_all", "flagged", "rows", "n", "total", "rows_after"]
-
-
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def stats_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Complete statistics versions (batch ids) under ``folder``."""
-    fs, root = _fs(spark, f"{folder}/stats")
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.isdigit() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name))
-    return sorted(out)
-
-
-def _stats_path(folder: str, version: int) -> str:
-    return f"{folder}/stats/{version:020d}"
-
-
-def absorb_batch(batch: DataFrame, batch_id: int, folder: str, cfg: RunConfig) -> None:
-    """Merge one micro-batch of ledger rows into the stream's state."""
-    spark = batch.sparkSession
-    earlier = [v for v in stats_versions(spark, folder) if v < batch_id]
-    gifts = bind_gift_columns(batch)
-    if earlier:
-        seen = spark.read.parquet(f"{folder}/gift_ids").filter(F.col("batch") < batch_id).select("gift_id")
-        gifts = gifts.join(seen, "gift_id", "left_anti")
-    gifts = gifts.persist()
-    try:
-        gifts.select("gift_id").write.mode("overwrite").parquet(f"{folder}/gift_ids/batch={batch_id}")
-        new = P.gift_period_stats(gifts, cfg)
-        if earlier:
-            old = spark.read.parquet(_stats_path(folder, earlier[-1]))
-            new = old.unionByName(new).groupBy("donor_id", "p").agg(
-                *[F.sum(c).alias(c) for c in _SUM_MEASURES], F.max("last_ts").alias("last_ts"))
-        new.select("donor_id", "p", *[F.col(c).cast("long") for c in _SUM_MEASURES if c != "total"],
-                   F.col("total").cast("decimal(38,2)"), "last_ts").write.mode("overwrite").parquet(
-            _stats_path(folder, batch_id))
-    finally:
-        gifts.unpersist()
-
 
 def start_gift_rfm(spark: SparkSession, source: str, folder: str, cfg: RunConfig,
                    files_per_batch: int | None = None, available_now: bool = True,
                    schema: T.StructType = LEDGER_SCHEMA) -> StreamingQuery:
-    """Start (or resume) the stream from ledger files under ``source``; state
-    and progress live under ``folder``, a shared, durable location.
-
-    With ``available_now`` the stream takes every file present and stops;
-    otherwise it keeps polling for new files."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    stream = reader.parquet(source)
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: absorb_batch(df, batch_id, folder, cfg))
-              .option("checkpointLocation", f"{folder}/progress"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def current_stats(spark: SparkSession, folder: str) -> DataFrame:
-    versions = stats_versions(spark, folder)
-    if not versions:
-        raise ValueError(f"no gift statistics under {folder} yet")
-    return spark.read.parquet(_stats_path(folder, versions[-1]))
+    """Start (or resume) the stream from ledger files under ``source``; copies of a
+    gift id count once. The other arguments are those of ``statistics.start``."""
+    return statistics.start(spark, source, schema, ["gift_id"],
+                            lambda rows: P.gift_period_stats(bind_gift_columns(rows, key_col=None), cfg),
+                            folder, files_per_batch, available_now)
 
 
 def current_snapshots(spark: SparkSession, folder: str, cfg: RunConfig) -> DataFrame:
-    """RFM snapshots of every donor and period from the latest state:
+    """RFM snapshots of every donor and period from the gifts so far:
     (donor_id, period, recency, frequency, monetary)."""
-    dp = P.donor_periods(None, None, cfg, stats=current_stats(spark, folder))
-    return P.rfm_snapshots(dp)
+    return P.rfm_snapshots(P.donor_periods(None, None, cfg, stats=statistics.read(spark, folder)))
