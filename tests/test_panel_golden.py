@@ -97,9 +97,23 @@ def test_future_gifts_never_change_past_rows(spark):
                 other.recency, other.frequency, other.monetary, other.exposure)
 
 
-@pytest.mark.parametrize("step", ["Q", "Y"])
-def test_coarser_steps_run(spark, step):
+QUARTERS = [
+    (1, "2023-04", 0, 3, 140.0, 2, 2.0, 1), (1, "2023-07", 0, 4, 355.0, 0, 1.8, None),
+    (2, "2023-04", 0, 1, 50.0, 0, 0.0, 0), (2, "2023-07", 1, 1, 50.0, 0, 0.0, None),
+    (5, "2023-04", 0, 1, 40.0, 0, 0.0, 1), (5, "2023-07", 0, 1, 40.0, 0, 0.0, None),
+    (6, "2023-07", 0, 1, 60.0, 0, 0.0, None),
+    (7, "2023-07", 0, 1, -15.0, 0, 0.0, None),
+]
+YEARS = [
+    (1, "2024-01", 0, 4, 1140.0, 0, 0.0, None), (2, "2024-01", 0, 1, 50.0, 0, 0.0, None),
+    (5, "2024-01", 0, 1, 40.0, 0, 0.0, None), (6, "2024-01", 0, 1, 60.0, 0, 0.0, None),
+    (7, "2024-01", 0, 1, -15.0, 0, 0.0, None),
+]
+
+
+@pytest.mark.parametrize("step,want", [("Q", QUARTERS), ("Y", YEARS)])
+def test_golden_coarser_panels(spark, step, want):
     gifts, appeals = _frames(spark)
-    cfg = CFG.replace(time_step=step)
-    rows = P.donor_panel(P.donor_periods(gifts, appeals, cfg)).collect()
-    assert rows and all(r.label in (0, 1, None) for r in rows)
+    rows = P.donor_panel(P.donor_periods(gifts, appeals, CFG.replace(time_step=step))).collect()
+    assert sorted((r.donor_id, r.period.strftime("%Y-%m"), r.recency, r.frequency, round(r.monetary, 6),
+                   r.contacts, round(r.exposure, 6), r.label) for r in rows) == want
