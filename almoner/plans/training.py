@@ -268,16 +268,19 @@ def confidence_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test window rows in the seeded shuffle order, numbered from 0 and cut
-    into pages; as many rows as there are test windows."""
+    into pages; as many rows as there are test windows. Only the windows that
+    fill those rows are scored."""
     run, tm = prepared_and_trained(spark, data_dir)
     w = run.cfg.window_size
-    scored = scored_windows(run, tm).filter(F.col("split") == "test")
-    keys = scored.select("donor_id", "window_id").distinct()
+    windows = run.windows.filter(F.col("split") == "test")
+    keys = windows.select("donor_id", "window_id").distinct()
     ranked = hash_rank(keys, ["donor_id", "window_id"], run.cfg.seed, rank_col="_r", total_col="_n")
     n_windows = ranked.select("_n").limit(1).collect()
     n = int(n_windows[0]["_n"]) if n_windows else 0
     page = M.trace_page_size(n)
-    rows = scored.join(ranked, ["donor_id", "window_id"])
+    shown = ranked.filter((F.col("_r") - 1) * w < n)
+    kept = windows.join(shown, ["donor_id", "window_id"], "left_semi")
+    rows = M.score(M.window_features(kept), tm.coef).join(shown, ["donor_id", "window_id"])
     idx = (F.col("_r") - 1) * w + F.col("pos")
     return rows.select(idx.cast("long").alias("idx"), (idx / page).cast("long").alias("page"), "donor_id",
                        "window_id", "pos", "label", "is_padded", "probability").filter(F.col("idx") < n)
