@@ -9,9 +9,12 @@ ruled out. The base score is that of single words with
 add-one smoothing.
 
 All counts come from one pass over the training texts, summed by a shuffle.
-The trie keeps its most frequent strings up to a fixed number. Words are
-looked up in two ways: frequent ones in a broadcast table of fixed size, and
-the others by a join, which frequent words can no longer skew.
+The trie holds every string of the training texts, so it is dealt over the
+cluster by the last bytes of the context: each task has all strings of its
+contexts, and the few short strings that all contexts share are broadcast.
+Every distinct string of the texts to score is scored there once. Texts then
+look up words and strings in two ways: frequent ones in a broadcast table of
+fixed size, and the others by a join, which frequent ones can no longer skew.
 """
 
 from __future__ import annotations
@@ -30,12 +33,11 @@ from almoner.llm.shipping import ship
 
 ORDER = 5
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
-TRIE_STRINGS = 1 << 20
+SHORT = 3  # bytes of the longest strings that every task has
+TASK_STRINGS = 500_000
+FREQUENT_STRINGS = 1 << 20
 FREQUENT_WORDS = 1 << 18
 END_WORD = 1
-CACHE = 1 << 21
-
-_worker: dict = {}
 
 
 def context_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -78,13 +80,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Trie:
-    """Probabilities of bytes after contexts. ``keys`` are strings of ORDER + 1 bytes as numbers, ``counts`` how often each occurred."""
+    """Probabilities of bytes after contexts. ``keys`` are strings of ORDER + 1
+    bytes as numbers, ``counts`` how often each occurred. If they are only those
+    of some contexts of SHORT bytes, ``short`` has the keys and counts of all
+    strings of SHORT bytes."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, short: tuple[np.ndarray, np.ndarray] | None = None):
         self.levels = []  # for contexts of 0, 1, ... bytes: strings, their counts, contexts, and each context's (sum, distinct)
         for order in range(ORDER + 1):
-            strings, which = np.unique(keys & np.uint64((1 << (8 * (order + 1))) - 1), return_inverse=True)
-            seen = np.bincount(which, counts, len(strings))
+            longer, times = short if short and order < SHORT else (keys, counts)
+            strings, which = np.unique(longer & np.uint64((1 << (8 * (order + 1))) - 1), return_inverse=True)
+            seen = np.bincount(which, times, len(strings))
             contexts, of = np.unique(strings >> np.uint64(8), return_inverse=True)
             self.levels.append([strings, seen, contexts, np.bincount(of, seen, len(contexts)), np.bincount(of, minlength=len(contexts)).astype(float)])
         for order in range(ORDER, 0, -1):  # what is left of the next shorter context without the bytes seen after this one
@@ -126,23 +132,42 @@ class Trie:
         return result
 
 
-def _cached_log10(strings: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
-    """``Trie(*strings).log10``. This worker keeps the trie, and a table of its
-    answers, while it scores with the same strings."""
-    if _worker.get("of") is not strings:
-        _worker.clear()
-        _worker.update(of=strings, trie=Trie(*strings), keys=np.zeros(CACHE, np.uint64), values=np.zeros(CACHE, np.float32))
-    trie, known, values = _worker["trie"], _worker["keys"], _worker["values"]
-    slot = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)).astype(np.int64)
-    result = values[slot].astype(np.float64)
-    missed = np.flatnonzero(known[slot] != keys)
-    if len(missed):
-        new, first, which = np.unique(keys[missed], return_index=True, return_inverse=True)
-        fresh = trie.log10(new)
-        result[missed] = fresh[which]
-        slot = slot[missed[first]]
-        known[slot], values[slot] = new, fresh
-    return result
+def _string_scores(counts: DataFrame, uses: DataFrame) -> DataFrame:
+    """(key, n, value) for each string of ``uses`` (key, n): log10 of its
+    probability by all strings of ``counts`` (key, n)."""
+    spark = counts.sparkSession
+    short = (counts.groupBy(F.col("key").bitwiseAND((1 << (8 * SHORT)) - 1).alias("key")).agg(F.sum("n").alias("n"))
+             .toArrow())  # at most 256 ** SHORT, however many texts there are
+    shared = spark.sparkContext.broadcast((short.column("key").to_numpy().view(np.uint64), short.column("n").to_numpy()))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [[column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches]
+        keys, n, used = map(np.concatenate, zip(*columns)) if columns else [np.zeros(0, bool)] * 3
+        if used.any():
+            strings = keys.view(np.uint64)
+            value = Trie(strings[~used], n[~used], shared.value).log10(strings[used])
+            for first in range(0, len(value), 100_000):
+                part = slice(first, first + 100_000)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[used][part]), pa.array(n[used][part]), pa.array(value[part])], ["key", "n", "value"])
+
+    strings = counts.select("key", "n", F.lit(False).alias("used")).union(uses.select("key", "n", F.lit(True)))
+    tasks = max(spark.sparkContext.defaultParallelism, strings.count() // TASK_STRINGS + 1)
+    context = F.shiftright("key", 8).bitwiseAND((1 << (8 * SHORT)) - 1)
+    return strings.repartition(tasks, context).mapInArrow(score, "key long, n long, value double")
+
+
+def _most_frequent(rows: DataFrame, room: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Keys and values of all ``rows`` (key, n, value) with at least the n that
+    leaves no more than ``room`` of them, sorted by key, and that n (0 if all fit)."""
+    least = 0
+    if rows.count() > room:
+        by_count = rows.groupBy("n").agg(F.count("*").alias("keys")).toArrow().to_pandas().sort_values("n", ascending=False)
+        fits = by_count[by_count["keys"].cumsum() <= room]
+        least = int(fits["n"].min()) if len(fits) else int(by_count["n"].max()) + 1
+    table = rows.filter(F.col("n") >= least).select("key", "value").toArrow()
+    keys = table.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], table.column("value").to_numpy()[order], least
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,54 +181,54 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     """
     spark = docs.sparkSession
     ship(spark)
-    counts = pin(training.select(F.col(text_col).alias("text")).mapInArrow(_count, "kind byte, key long, n long")
-                 .groupBy("kind", "key").agg(F.sum("n").alias("n")))
-    sums = {r.kind: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()}
-    tokens, kinds = (sums[1].n, sums[1].kinds) if 1 in sums else (0, 0)
-
-    def most_frequent(kind: int, room: int):
-        """All keys with at least the count that leaves no more than ``room`` of them."""
-        rows = counts.filter(F.col("kind") == kind)
-        if kind in sums and sums[kind].kinds > room:
-            by_count = rows.groupBy("n").agg(F.count("*").alias("keys")).toArrow().to_pandas().sort_values("n", ascending=False)
-            fits = by_count[by_count["keys"].cumsum() <= room]
-            rows = rows.filter(F.col("n") >= int(fits["n"].min()) if len(fits) else F.lit(False))
-        table = rows.select("key", "n").toArrow().to_pandas()
-        keys = table["key"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        return keys[order], table["n"].to_numpy(np.int64)[order]
-
-    shared = spark.sparkContext.broadcast((most_frequent(0, TRIE_STRINGS), *most_frequent(1, FREQUENT_WORDS)))
-    all_frequent = kinds <= FREQUENT_WORDS
+    counted = lambda texts: pin(texts.select(F.col(text_col).alias("text")).mapInArrow(_count, "kind byte, key long, n long")
+                                .groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    counts = counted(training)
+    sums = counts.filter("kind = 1").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).first()
+    tokens, kinds = sums.n or 0, sums.kinds
+    all_words = counts.filter("kind = 1").select("key", "n", F.log10(F.col("n") + 1).alias("value"))
+    all_strings = pin(_string_scores(counts.filter("kind = 0").select("key", "n"), counted(docs).filter("kind = 0").select("key", "n")))
+    *frequent_words, least_word = _most_frequent(all_words, FREQUENT_WORDS)
+    *frequent_strings, least_string = _most_frequent(all_strings, FREQUENT_STRINGS)
+    shared = spark.sparkContext.broadcast((frequent_words, frequent_strings))
+
+    def looked_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, per_text: np.ndarray, complete: bool) -> tuple:
+        """Each text's number of keys in the table, the sum of their values, and its other keys unless the table has all there are."""
+        at, known = Trie._find(table[0], keys)
+        values = np.where(known, table[1][at], 0.0) if len(table[0]) else np.zeros(len(keys))
+        rare = ~known if not complete else np.zeros(len(keys), bool)
+        ends = np.append(0, np.cumsum(sums_by_text(rare.astype(np.int64), per_text)))
+        return (pa.array(sums_by_text(known.astype(np.int64), per_text)), pa.array(sums_by_text(values, per_text)),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[rare].view(np.int64))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings, frequent, frequent_counts = shared.value
+        frequent_words, frequent_strings = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for i, j, data, offsets in slices(batch.column(1)):
                 starts, ends, per_text = words(data, offsets)
                 hashes = np.insert(span_hashes(data, starts, ends, lower=True), np.cumsum(per_text), np.uint64(END_WORD))
-                per_text = per_text + 1
-                at, known = Trie._find(frequent, hashes)
-                logs = np.where(known, np.log10(frequent_counts[at] + 1.0), 0.0) if len(frequent) else np.zeros(len(hashes))
-                rare = ~known if not all_frequent else np.zeros(len(hashes), bool)
-                rare_ends = np.append(0, np.cumsum(sums_by_text(rare.astype(np.int64), per_text)))
-                value = _cached_log10(strings, context_keys(data, offsets))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(row, row + j - i)), batch.column(0).slice(i, j - i), pa.array(per_text.astype(np.int64)),
-                    pa.array(sums_by_text(known.astype(np.int64), per_text)), pa.array(sums_by_text(logs, per_text)),
-                    pa.array(sums_by_text(value, np.diff(offsets) + 1)),
-                    pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(hashes[rare].view(np.int64)))],
-                    ["row", "id", "n_tokens", "n_known", "logs", "score", "rare"])
+                known, logs, rare_words = looked_up(frequent_words, hashes, per_text + 1, not least_word)
+                _, value, rare_strings = looked_up(frequent_strings, context_keys(data, offsets), np.diff(offsets) + 1, not least_string)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(row, row + j - i)), batch.column(0).slice(i, j - i), pa.array(per_text.astype(np.int64) + 1),
+                     known, logs, value, rare_words, rare_strings],
+                    ["row", "id", "n_tokens", "n_known", "logs", "score", "rare_words", "rare_strings"])
                 row += j - i
 
     kind = docs.schema[id_col].dataType.simpleString()
     scored = pin(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        score, f"row long, id {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>"))
-    rare = (scored.select("row", F.explode("rare").alias("key")).join(counts.filter("kind = 1").select("key", "n"), "key")
-            .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
+        score, f"row long, id {kind}, n_tokens long, n_known long, logs double, score double, rare_words array<long>, rare_strings array<long>"))
+
+    def rare(column: str, table: DataFrame, least: int) -> DataFrame:
+        return (scored.select("row", F.explode(column).alias("key")).join(table.filter(F.col("n") < least).select("key", "value"), "key")
+                .groupBy("row").agg(F.count("*").alias(f"{column}_known"), F.sum("value").alias(f"{column}_logs")))
+
     each = float(np.log10(tokens + kinds + 1))
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"), "score")
+    sum_of = lambda column, more: F.col(column) + F.coalesce(more, F.lit(0))
+    return (scored.join(rare("rare_words", all_words, least_word), "row", "left")
+            .join(rare("rare_strings", all_strings, least_string), "row", "left").select(
+                F.col("id").alias(id_col), "n_tokens", sum_of("n_known", "rare_words_known").alias("n_known"),
+                F.lit(tokens).cast("long").alias("train_tokens"),
+                (sum_of("logs", "rare_words_logs") - F.col("n_tokens") * each).alias("base_score"),
+                sum_of("score", "rare_strings_logs").alias("score")))

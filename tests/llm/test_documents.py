@@ -106,3 +106,18 @@ def test_text_scores(spark, odd_documents):
         assert rows[doc].n_known == sum(t in counts for t in tokens) and rows[doc].train_tokens == total
     assert rows[1].score > rows[2].score
     assert text_model.score_texts(odd_documents, odd_documents.limit(0)).count() == odd_documents.count()
+
+
+def test_text_scores_use_every_string_of_the_training_texts(spark):
+    """Random letters made up for the test: more distinct strings than a table of frequent ones may hold."""
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    texts = [bytes(rng.integers(97, 123, 40_000, dtype=np.uint8)).decode() for _ in range(30)] + ["aaaa bbbb " * 50, "aaaa cccc"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    keys = [text_model.context_keys(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)])) for t in texts]
+    strings, counts = np.unique(np.concatenate(keys[1:]), return_counts=True)
+    assert len(strings) > 1 << 20
+    whole = text_model.Trie(strings, counts)
+    for row in text_model.score_texts(docs, docs.filter("doc_id > 0")).collect():
+        assert row.score == pytest.approx(whole.log10(keys[row.doc_id]).sum(), rel=1e-6)
