@@ -26,9 +26,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares 80% of its runs of five words: the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs, width=5, percent=80)
-    return docs.join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group that shares 80% of its runs of five words: the one
+    with the smallest id. Rows are told apart by a number of their own, since
+    ids may be null or repeated."""
+    rows = pin(docs.withColumn("copy_row", F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicates(rows, width=5, percent=80, id_col="copy_row").select("copy_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy_row"))
+    kept = rows.select("copy_row", "doc_id").join(groups, "copy_row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.copy_row"), "copy_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
