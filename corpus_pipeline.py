@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the steps in order. Each takes (spark, docs, data_dir) and
 returns the documents that go on, with the columns of ``docs``; the last one
-returns where every piece of text lies in the training windows.
+returns the token ids of every piece of text and where it lies in the training windows.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a window of 2048 tokens."""
-    return packing.pack(docs, jobs.tokenizer_definition("word_bpe_49k.json"), window=2048, end_id=1, keep_ids=False)
+    """The token ids of every piece of every document, with its place in a window of 2048 tokens."""
+    return packing.pack(docs, jobs.tokenizer_definition("word_bpe_49k.json"), window=2048, end_id=1)
 
 
 STAGES = [
