@@ -71,22 +71,29 @@ class Bucket:
                 rows = rows[(values >= least[k]) & (values <= most[k])]
         return rows
 
-    def best(self, vector: np.ndarray, own_id: int, label: int, same: bool, low: int, high: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the first ``count`` other rows of the same, or of another, label with low <= score <= high."""
+    def scores(self, vector: np.ndarray, low: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers and scores of at least all rows that score ``low`` or more with ``vector``."""
         rows = self.candidates(vector, low)
-        rows = np.arange(len(self.ids)) if rows is None else rows
-        rows = rows[((self.labels[rows] == label) == same) & (self.ids[rows] != own_id)]
+        every = rows is None or 4 * len(rows) > len(self.ids)  # picking out so many rows costs more than scoring the rest
+        rows = np.arange(len(self.ids)) if every else rows
         if self.largest * np.abs(vector.astype(np.float64)).max(initial=0) * max(1, len(vector)) < 2**53:
-            scores = (self.as_double[rows] @ vector.astype(np.float64)).astype(np.int64)
-        else:
-            scores = self.vectors[rows] @ vector
-        inside = (scores >= low) & (scores <= high)
-        rows, scores = rows[inside], scores[inside]
-        if len(rows) > count:
-            near = scores >= np.partition(scores, -count)[-count]
-            rows, scores = rows[near], scores[near]
-        first = np.lexsort((self.ids[rows], -scores))[:count]
-        return self.ids[rows[first]], scores[first]
+            table = self.as_double if every else self.as_double[rows]
+            return rows, (table @ vector.astype(np.float64)).astype(np.int64)
+        return rows, self.vectors[rows] @ vector
+
+    def best(self, anchor: int, label: int, vector: np.ndarray, lows: np.ndarray, highs: np.ndarray, same: bool,
+             count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each pair of bounds, ids and scores of the first ``count`` other rows of the same, or of another, label within them."""
+        rows, scores = self.scores(vector, int(lows.min()))
+        fitting = np.flatnonzero(((self.labels[rows] == label) == same) & (self.ids[rows] != anchor) & (scores >= lows.min()))
+        ids, scores = self.ids[rows[fitting]], scores[fitting]
+        for low, high in zip(lows, highs):
+            inside = np.flatnonzero((scores >= low) & (scores <= high))
+            if len(inside) > count:
+                own = scores[inside]
+                inside = inside[own >= np.partition(own, -count)[-count]]
+            inside = inside[np.lexsort((ids[inside], -scores[inside]))[:count]]
+            yield ids[inside], scores[inside]
 
 
 _COLUMNS = ("bucket", "anchor", "goal", "label", "low", "high", "vector")
@@ -107,10 +114,12 @@ def _walk(batches: Iterator[pa.RecordBatch], same: bool, count: int) -> Iterator
                 at, parts, bucket = number, [], None
             if (here & is_row).any():
                 parts.append((goals[here & is_row], labels[here & is_row], vectors[here & is_row]))
-            for k in np.flatnonzero(here & ~is_row) if parts else []:
+            visits = np.flatnonzero(here & ~is_row) if parts else np.zeros(0, np.int64)
+            for own in np.split(visits, np.flatnonzero(np.diff(anchors[visits])) + 1) if len(visits) else []:
                 bucket = bucket or Bucket(*map(np.concatenate, zip(*parts)))
-                ids, scores = bucket.best(vectors[k], int(anchors[k]), int(labels[k]), same, int(lows[k]), int(highs[k]), count)
-                found.append(np.stack([np.full(len(ids), int(anchors[k])), np.full(len(ids), int(goals[k])), ids, scores]))
+                anchor, label = int(anchors[own[0]]), int(labels[own[0]])
+                for k, (ids, scores) in zip(own, bucket.best(anchor, label, vectors[own[0]], lows[own], highs[own], same, count)):
+                    found.append(np.stack([np.full(len(ids), anchor), np.full(len(ids), goals[k]), ids, scores]))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["anchor", "goal", "id", "score"])
 
@@ -122,7 +131,7 @@ def _nearest(buckets: DataFrame, last: int, searches: DataFrame, same: bool, cou
 
     def visit(rows: DataFrame, searches: DataFrame, parts: int) -> DataFrame:
         stream = rows.unionByName(searches.select(*_COLUMNS))
-        return pin(stream.repartition(parts, "bucket").sortWithinPartitions("bucket", F.col("anchor").isNotNull())
+        return pin(stream.repartition(parts, "bucket").sortWithinPartitions("bucket", F.asc_nulls_first("anchor"))
                    .mapInArrow(lambda batches: _walk(batches, same, count), _FOUND))
 
     found = visit(rows.filter("bucket = 0"), searches.withColumn("bucket", F.lit(0).cast("long")), 1)
