@@ -15,7 +15,6 @@ can forge a turn, and taking one backslash away restores every text.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,7 +59,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     that form a loop have no root, so no path leads through them."""
     above = pin(messages.join(messages.select("tree", F.col("id").alias("parent")), ["tree", "parent"])
                 .select("tree", "id", F.col("parent").alias("up")))
-    leaves = messages.join(above.select("tree", F.col("up").alias("id")), ["tree", "id"], "left_anti")
+    leaves = pin(messages.join(above.select("tree", F.col("up").alias("id")), ["tree", "id"], "left_anti"))
     most, steps = above.count(), []
     while True:
         left = above.count()
@@ -73,15 +72,11 @@ def reply_paths(messages: DataFrame) -> DataFrame:
         higher = above.select("tree", F.col("id").alias("up"), F.col("up").alias("top"))
         above = pin(above.join(higher, ["tree", "up"]).select("tree", "id", F.col("top").alias("up")))
 
-    def climb(paths: DataFrame, step: tuple[int, DataFrame]) -> DataFrame:
-        k, above = step
-        here = F.struct("id", "height")
-        there = F.struct(F.col("up").alias("id"), (F.col("height") + 2 ** k).alias("height"))
-        both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))
-        return paths.join(above, ["tree", "id"], "left").select("tree", "leaf", F.inline(both))
-
-    start = leaves.select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("height"))
-    return reduce(climb, enumerate(steps), start)
+    paths = leaves.select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("height"))
+    for k, above in enumerate(steps):
+        higher = paths.join(above, ["tree", "id"]).select("tree", "leaf", F.col("up").alias("id"), (F.col("height") + 2 ** k).alias("height"))
+        paths = paths.union(pin(higher))
+    return paths
 
 
 def format_replies(messages: DataFrame, branches: int | None = None, learn: tuple[str, ...] = ("assistant",), tree_col: str = "tree",
