@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.config import RunConfig
+from almoner.functions.money import parse_amount
 from almoner.operators import exports as X
 from almoner.operators import panel as P
 from almoner.plans.common import input_state, run_config, stage, staged_panel, work_dir
 from almoner.plans.training import PreparedRun, prepare
 from almoner.sources import tables
+from almoner.sources.delimited import read_delimited
 from almoner.sources.files import read_rows
 
 
@@ -81,6 +83,18 @@ class FileColumns:
     gift_type: str = "type"
 
 
+def import_gift_files(spark: SparkSession, path: str, names: FileColumns = FileColumns(), note: str | None = None) -> DataFrame:
+    """The gifts of CSV files as one typed table, a row for every record: gift_id,
+    constituent_id, gift_ts, amount, gift_type and, where ``note`` names a column of
+    free text, note. Files may order their columns differently and hold others too. An id or
+    a time that cannot be read stops the job; so does a file without a named column."""
+    columns = {"gift_id": names.gift_id, "constituent_id": names.donor_id, "gift_ts": names.gift_date,
+               "amount": names.amount, "gift_type": names.gift_type} | ({"note": note} if note else {})
+    rows = read_delimited(spark, path, columns)
+    return rows.withColumns({"gift_id": F.col("gift_id").cast("long"), "constituent_id": F.col("constituent_id").cast("long"),
+                             "gift_ts": F.col("gift_ts").cast("timestamp_ntz"), "amount": parse_amount(F.col("amount"))})
+
+
 def panel_from_files(spark: SparkSession, gift_files: str, appeal_files: str, names: FileColumns = FileColumns(),
                      cfg: RunConfig = RunConfig()) -> DataFrame:
     """The donor panel from gift and appeal files, each CSV or workbooks (a path or

@@ -11,28 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almoner.sources.delimited import read_delimited
 from almoner.sources.workbooks import read_workbooks
 
 
-def read_delimited(spark: SparkSession, path: str) -> DataFrame:
-    """CSV exports in ISO-8859-1 with a header row, every column as text.
-
-    Commas, doubled quotes, line breaks and outer spaces of quoted fields stay as
-    they are; an empty field is null. A file is read by one task, since line breaks in
-    fields hide where lines end. All files of ``path`` share one column order."""
-    table = (spark.read.option("header", True).option("encoding", "ISO-8859-1").option("escape", '"')
-             .option("multiLine", True).csv(path))
-    return table.select(*[F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in table.columns])
-
-
 def read_rows(spark: SparkSession, path: str, names: dict[str, str]) -> DataFrame:
     """Rows of the files at ``path``, a file or pattern that ends in .csv or .xlsx.
     ``names`` maps the library's column names to those of the files."""
     if path.lower().endswith(".csv"):
-        table = read_delimited(spark, path)
-        rest = [F.col(f"`{name}`") for name in table.columns if name not in names.values()]
-        others = F.to_json(F.array(F.lit(""), *rest))
-        return table.select(*[F.col(f"`{theirs}`").alias(ours) for ours, theirs in names.items()], others.alias("others"))
+        return read_delimited(spark, path, names, others=True)
     if path.lower().endswith(".xlsx"):
         return read_workbooks(spark, path, tuple(names.values()), date_col=None, others=True).select(
             *[F.col(f"`{theirs}`").alias(ours) for ours, theirs in names.items()], "others")

@@ -7,7 +7,7 @@ them over tasks, and each task opens its files with the standard zip and XML
 readers (no spreadsheet library is needed). The first sheet is read; its
 first row names the columns.
 
-The result has the same shape as the CSV path (``files.read_delimited``):
+The result has the same shape as the CSV path (``delimited.read_delimited``):
 one text column per requested name, except the date column, which becomes a
 timestamp without zone. Spreadsheet dates stored as day serials (days since
 1899-12-30) are converted; text dates are parsed by Spark. Numbers stored as
