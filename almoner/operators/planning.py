@@ -21,10 +21,11 @@ search is exact for any bounds: the cost per donor is ``base**H`` plans.
 
 from __future__ import annotations
 
+import json
 import math
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.operators.model import Coefficients, sigmoid
@@ -65,14 +66,61 @@ def _digits(idx: Column, horizon: int, lower: int, upper: int) -> list[Column]:
     return out
 
 
-def candidate_plans(spark: SparkSession, horizon: int, lower: int, upper: int, budget: int) -> DataFrame:
-    """Every feasible plan: (contacts array<int>, n_contacts int)."""
-    base = upper - lower + 1
-    idx = F.col("id")
-    digits = _digits(idx, horizon, lower, upper)
-    total = sum(digits[1:], digits[0])
-    plans = spark.range(base ** horizon).select(F.array(*digits).alias("contacts"), total.cast("int").alias("n_contacts"))
-    return plans.filter(F.col("n_contacts") <= budget)
+def _endings(horizon: int, lower: int, upper: int, budget: int) -> list[list[list[int]]]:
+    """For each period and number of contacts left, how many feasible plans go on with fewer than ``c`` contacts
+    above the lower bound, for every ``c`` from 0 to one more than there may be."""
+    ways = [1] * (budget + 1)  # of the periods after this one, by contacts left
+    table = []
+    for _ in range(horizon):
+        rows = []
+        for left in range(budget + 1):
+            below = [0]
+            for c in range(lower, upper + 1):
+                below.append(below[-1] + (ways[left - c] if c <= left else 0))
+            rows.append(below)
+        table.append(rows)
+        ways = [below[-1] for below in rows]
+    return table[::-1]
+
+
+def plans_by_number(numbers: DataFrame, horizon: int, lower: int, upper: int, budget: int) -> DataFrame:
+    """The feasible plans of the given numbers (column ``number``), counted from 0 in
+    lexicographic order: number, contacts array<int>, n_contacts int. Only feasible plans have
+    numbers, so none is made in vain."""
+    budget = min(budget, horizon * upper)
+    table = F.from_json(F.lit(json.dumps(_endings(horizon, lower, upper, budget))), "array<array<array<bigint>>>")
+
+    def go_on(state: Column, period: Column) -> Column:
+        below = F.get(F.get(table, period), state["left"])
+        c = F.size(F.filter(F.slice(below, 1, upper - lower + 1), lambda x: x <= state["rest"])) - 1
+        return F.struct((state["rest"] - F.get(below, c)).alias("rest"), (state["left"] - c - lower).alias("left"),
+                        F.concat(state["contacts"], F.array(c + lower)).alias("contacts"))
+
+    start = F.struct(F.col("number").cast("long").alias("rest"), F.lit(budget).alias("left"), F.array().cast("array<int>").alias("contacts"))
+    periods = F.sequence(F.lit(0), F.lit(horizon - 1))
+    return numbers.withColumn("plan", F.aggregate(periods, start, go_on)).select(
+        "number", "plan.contacts", (F.lit(budget) - F.col("plan.left")).cast("int").alias("n_contacts"))
+
+
+def candidate_plans(spark: SparkSession, horizon: int, lower: int, upper: int, budget: int,
+                    limit: int | None = None, seed: int = 0) -> DataFrame:
+    """Feasible plans: (contacts array<int>, n_contacts int).
+
+    All of them, or with ``limit`` a seeded sample of that many: the plans' numbers are cut
+    into ``limit`` equal stretches and one is drawn from each, so that no plan comes twice
+    and each is as likely as any other. The first plan, with the fewest contacts, always
+    stands for its stretch."""
+    total = plan_count(horizon, lower, upper, budget)
+    if total >= 2**63:
+        raise ValueError("there are more feasible plans than can be numbered")
+    if limit is None or limit >= total:
+        numbers = spark.range(total).withColumnRenamed("id", "number")
+    else:
+        size, longer = divmod(total, max(1, limit))
+        i = F.col("id")
+        drawn = F.pmod(F.xxhash64(i, F.lit(seed)), F.lit(size) + (i < longer).cast("long"))
+        numbers = spark.range(max(0, limit)).select((i * size + F.least(i, F.lit(longer)) + F.when(i > 0, drawn).otherwise(0)).alias("number"))
+    return plans_by_number(numbers, horizon, lower, upper, budget).select("contacts", "n_contacts")
 
 
 def planning_inputs(featured: DataFrame, coef: Coefficients, exposure_scale: FeatureScale, window: int,
@@ -221,6 +269,31 @@ def evaluate_plans(inputs: DataFrame, chosen: DataFrame, horizon: int, lower: in
                     mean.alias("mean"), rms.alias("rms"))
 
 
+def evaluate_contacts(inputs: DataFrame, chosen: DataFrame, horizon: int, decay: float) -> DataFrame:
+    """Probabilities and objectives of one plan per donor (``chosen``: donor_id, contacts)."""
+    probs = _probabilities([F.col("contacts")[k] for k in range(horizon)], decay)
+    mean, rms = _objectives(probs)
+    return _flat(inputs, horizon).join(chosen, "donor_id").select(
+        "donor_id", "contacts", F.array(*probs).alias("probs"), mean.alias("mean"), rms.alias("rms"))
+
+
+def best_by_budget(inputs: DataFrame, horizon: int, decay: float, objective: str, largest: int) -> DataFrame:
+    """(donor_id, budget, contacts, value): the number of contacts and the objective of each
+    donor's best plan for every budget from 0 to ``largest``, with at most one contact a period.
+
+    Every plan is scored once. The best plan of each number of contacts serves all budgets
+    that allow it; objectives equal to 12 decimal places go to fewer contacts."""
+    rows, digits = _feasible(inputs, horizon, 0, 1, horizon, first_at_lower=True)
+    mean, rms = _objectives(_probabilities(digits, decay))
+    most = rows.groupBy("donor_id", sum(digits[1:], digits[0]).alias("contacts")).agg(F.max(rms if objective == "rms" else mean).alias("value"))
+    so_far = Window.partitionBy("donor_id").orderBy("contacts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    best = F.max(F.struct(F.bround("value", 12).alias("rounded"), (-F.col("contacts")).alias("fewer"), "value")).over(so_far)
+    # With one contact for each period but the first, larger budgets change nothing.
+    budgets = F.when(F.col("contacts") < horizon - 1, F.array("contacts")).otherwise(F.sequence(F.col("contacts"), F.greatest("contacts", F.lit(largest))))
+    return (most.withColumn("best", best).select("donor_id", F.explode(budgets).alias("budget"), (-F.col("best.fewer")).alias("contacts"), "best.value")
+            .filter(F.col("budget") <= largest))
+
+
 def best_plans(inputs: DataFrame, horizon: int, lower: int, upper: int, budget: int, decay: float,
                objective: str) -> DataFrame:
     """Per donor, the plan with the greatest objective; ties (to 12 decimal

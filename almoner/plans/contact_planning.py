@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.config import RunConfig
+from almoner.functions.lineage import pin
 from almoner.functions.periods import period_label
 from almoner.functions.ranking import sorted_rank
 from almoner.operators import gifts as G
 from almoner.operators import planning as PL
 from almoner.operators import windows as WN
+from almoner.operators.plan_search import best_wide_plans
 from almoner.plans.common import run_config, stage
 from almoner.plans.training import (PreparedRun, TrainedModel, confidence_of, prepare, scaled_deployment,
                                     train)
@@ -193,6 +195,35 @@ def plan_contacts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
         pl.horizon, pl.cfg.lower_bound, pl.cfg.upper_bound, pl.cfg.budget)).cast("long"))
 
 
+def plan_multiple_contacts(spark: SparkSession, data_dir: str, most: int = 5) -> DataFrame:
+    """Run 1's donors with up to ``most`` contacts in a month: the exact best plan, and its
+    objective beside those of no contacts and of the best plan with one contact a month."""
+    pl = planning(spark, data_dir, 1)
+    c = pl.cfg
+    single = stage(pl.uplift(), pl.run.folder, f"plan_uplift_h{pl.horizon}-{pl.model.tag}")
+    chosen = stage(best_wide_plans(pl.inputs, pl.horizon, c.lower_bound, most, c.budget, c.decay_coefficient, c.objective),
+                   pl.run.folder, f"wide_plans_{most}-{pl.model.tag}")
+    wide = PL.evaluate_contacts(pl.inputs, chosen, pl.horizon, c.decay_coefficient)
+    found = (wide.select("donor_id", "contacts", F.col("rms").alias("optimized_rms"))
+             .join(single.select("donor_id", "default_rms", F.col("optimized_rms").alias("single_rms")), "donor_id")
+             .withColumn("rms_boost", F.col("optimized_rms") - F.col("default_rms"))
+             .join(WN.latest_recency(pl.deploy, c.window_size, pl.horizon), "donor_id")
+             .join(confidence_of(pl.run, pl.model).select("donor_id", "confidence"), "donor_id"))
+    order = [F.desc("rms_boost"), F.asc("latest_recency"), F.desc("confidence"), F.asc("donor_id")]
+    return sorted_rank(found, order, "rank", keep=pin).select(
+        "donor_id", "rank", "contacts", "default_rms", "single_rms", "optimized_rms", "rms_boost")
+
+
+def budget_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each further contact per donor buys: the best plans of run 1's donors for every
+    budget from 0 to one contact in each planned month."""
+    pl = planning(spark, data_dir, 1)
+    best = PL.best_by_budget(pl.inputs, pl.horizon, pl.cfg.decay_coefficient, pl.cfg.objective, pl.horizon)
+    curve = best.groupBy("budget").agg(F.count("*").alias("donors"), F.sum("contacts").cast("long").alias("contacts"), F.avg("value").alias("mean_rms"))
+    lower = F.lag("mean_rms").over(Window.orderBy("budget"))  # one row for each budget
+    return curve.select(F.col("budget").cast("int"), "donors", "contacts", "mean_rms", (F.col("mean_rms") - lower).alias("gain"))
+
+
 def plans_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best plans of run 1's donors for horizons 3, 6 and 12, ranked within
     each horizon."""
