@@ -105,6 +105,12 @@ def _positive_weight(windows: DataFrame) -> float | None:
     return row["positive_weight"]
 
 
+def featured_windows(run: PreparedRun) -> tuple[DataFrame, float | None]:
+    """The run's window rows with model features and class weights, and the weight of positives."""
+    pw = _positive_weight(run.windows.filter(F.col("split") == "train"))
+    return stage(M.with_weights(M.window_features(run.windows), pw), run.folder, "featured_windows"), pw
+
+
 def train(spark: SparkSession, run: PreparedRun, validation: DataFrame | None = None) -> TrainedModel:
     """Fit candidate models of increasing effort on training donors, keep the
     one with the least unweighted validation log loss (fewest iterations on
@@ -117,10 +123,7 @@ def train(spark: SparkSession, run: PreparedRun, validation: DataFrame | None =
     key = (spark.sparkContext.applicationId, run.folder)
     if validation is None and key in _TRAINED:
         return _TRAINED[key]
-    featured = M.window_features(run.windows)
-    train_w = run.windows.filter(F.col("split") == "train")
-    pw = _positive_weight(train_w)
-    featured = stage(M.with_weights(featured, pw), run.folder, "featured_windows")
+    featured, pw = featured_windows(run)
     train_rows = featured.filter(F.col("split") == "train")
     if validation is None:
         val_rows = featured.filter((F.col("split") == "test") & (F.col("is_padded") == 0))
