@@ -41,11 +41,11 @@ def source_weight(k: int) -> float:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a mix of 150% of all words takes."""
+    """How many words of every document a mix of 150% of all words takes, in all and for each output shard."""
     drawn = mixing.draw(documents(spark, data_dir), source_weight, share=1.5, most=2.0)
     taken = F.aggregate("mix_takes", F.lit(0).cast("long"), lambda total, take: total + take["words"])
     return drawn.select("doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
-                        F.col("mix_target").alias("target"), taken.alias("taken"))
+                        F.col("mix_target").alias("target"), taken.alias("taken"), F.col("mix_takes").alias("takes"))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

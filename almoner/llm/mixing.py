@@ -2,9 +2,9 @@
 
 Every source's documents fall into blocks by a seeded hash, which is a random
 permutation that needs no shuffle. A source's target says how many whole
-passes over its blocks the mix takes and how many blocks of one more pass;
-the last of those is cut within a document, so that targets are met to the
-word. The blocks are shared among output shards by a splitting tree: each
+passes over its blocks the mix takes and how many blocks of one more pass.
+The last of those gives whole documents only, up to the one that ends nearest to
+the target. The blocks are shared among output shards by a splitting tree: each
 half of the shards gets a draw without replacement from the block quotas of
 all sources (a multivariate hypergeometric draw), down to single shards. So
 quotas hold exactly over the whole mix, and every shard resembles it.
@@ -37,16 +37,6 @@ def word_counts(texts: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(counts), pa.int64())
 
 
-def first_words(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-    """Texts up to the end of their first ``wanted`` words, whole if they have no more."""
-    kept = []
-    for text, n in zip(texts.to_pylist(), wanted.to_pylist()):
-        data = np.frombuffer((text or "").encode(), np.uint8)
-        ends = words(data, np.array([0, len(data)]))[1]
-        kept.append(text if n >= len(ends) else data[:ends[n - 1] if n else 0].tobytes().decode())
-    return pa.array(kept, pa.string())
-
-
 def targets(sizes: np.ndarray, weights: np.ndarray, share: float, most: float) -> np.ndarray:
     """Words wanted from each source: ``share`` of all words by weight, where no
     source gives more than ``most`` times its own and others take the excess."""
@@ -137,8 +127,8 @@ def draw(docs: DataFrame, weight_of: Callable[[int], float], share: float, most:
     if len(names) <= BROADCAST_ROWS:
         cuts = F.broadcast(cuts)
     joined = joined.join(cuts, F.col("s").eqNullSafe(F.col("cut_source")) & (F.col("edge_words") >= 0), "left")
-    last: Column = (F.when(F.col("mix_order") < F.col("cut_order"), F.col("mix_size"))
-                    .when(F.col("mix_order") == F.col("cut_order"), F.least("mix_size", "cut_left")).otherwise(0))
+    nearer = 2 * F.col("cut_left") >= F.col("mix_size")
+    last: Column = F.when((F.col("mix_order") < F.col("cut_order")) | (F.col("mix_order") == F.col("cut_order")) & nearer, F.col("mix_size")).otherwise(0)
     edge = F.col("edge_words") >= 0
     taken = F.transform("shards", lambda shard, i: F.struct(
         shard.alias("shard"), F.when(edge & (i == F.size("shards") - 1), last).otherwise(F.col("mix_size")).alias("words")))
@@ -149,14 +139,10 @@ def draw(docs: DataFrame, weight_of: Callable[[int], float], share: float, most:
 def mix(docs: DataFrame, weight_of: Callable[[int], float], share: float, most: float = 2.0, shards: int = 64,
         seed: int = 7, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix itself: the columns of ``docs``, a row for each time a document
-    is taken, in shuffled order within output shards. The last document of a
-    source may be cut to its first words. Rows without words are left out."""
+    is taken, whole, in shuffled order within output shards. Rows without words are left out."""
     rows = draw(docs, weight_of, share, most, shards, seed, id_col, text_col, source_col)
-    cut = F.arrow_udf(first_words, "string")
     taken = rows.withColumn("mix_take", F.explode("mix_takes"))
-    part = F.col("mix_take.words") < F.col("mix_size")
-    text = F.when(part, cut(F.when(part, F.col(text_col)), F.col("mix_take.words"))).otherwise(F.col(text_col))
     order = F.xxhash64("mix_order", F.col("mix_take.shard"), F.lit(seed))
-    return (taken.withColumn(text_col, text).withColumn("mix_order", order)
+    return (taken.withColumn("mix_order", order)
             .repartitionByRange("mix_take.shard", "mix_order").sortWithinPartitions("mix_take.shard", "mix_order")
             .select(*docs.columns))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,15 +59,24 @@ def test_mix_meets_targets_and_agrees_with_itself(spark, odd_documents):
     taken, target = {}, {}
     for r in rows:
         own = sum(t.words for t in r.mix_takes)
-        assert own <= 2 * r.mix_size
+        assert own <= 2 * r.mix_size and all(t.words == r.mix_size for t in r.mix_takes)
         taken[r.source], target[r.source] = taken.get(r.source, 0) + own, r.mix_target
-    assert all(abs(taken[s] - target[s]) < 1 for s in target)
+    assert all(abs(taken[s] - target[s]) <= 37 / 2 + 1 for s in target)  # half the longest document
     mixed = mixing.mix(docs, weight, share=1.5)
+    assert mixed.join(docs, ["doc_id", "text"], "left_anti").count() == 0  # every text is whole
     assert mixed.columns == docs.columns and mixed.select(F.sum(F.size(F.split(F.trim("text"), " ")))).first()[0] == sum(taken.values())
     assert mixing.mix(odd_documents, lambda k: 1.0, share=1.0).columns == odd_documents.columns
     assert mixing.mix(docs.limit(0), weight, share=1.5).count() == 0
 
 
+def test_shards_share_every_source():
+    quotas = np.array([1000, 37, 0, 5000])
+    shares = mixing.split_quotas(quotas, 10, np.random.default_rng(1))
+    assert shares.shape == (10, 4) and (shares.sum(axis=0) == quotas).all() and (shares >= 0).all()
+    assert np.ptp(shares.sum(axis=1)) <= 4  # shards are equally long
+    assert (abs(shares[:, 0] - 100) < 40).all() and (abs(shares[:, 3] - 500) < 60).all()
+
+
 def test_languages_of_held_out_and_mixed_texts(spark, odd_documents):
     pick = random.Random(5)
     words = {"en": "the of and thing other with from that".split(), "de": "der und schön ist nicht über ein für".split()}
@@ -110,8 +120,6 @@ def test_text_scores(spark, odd_documents):
 
 def test_text_scores_use_every_string_of_the_training_texts(spark):
     """Random letters made up for the test: more distinct strings than a table of frequent ones may hold."""
-    import numpy as np
-
     rng = np.random.default_rng(3)
     texts = [bytes(rng.integers(97, 123, 40_000, dtype=np.uint8)).decode() for _ in range(30)] + ["aaaa bbbb " * 50, "aaaa cccc"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -39,17 +39,33 @@ def test_packed_windows_hold_every_token_once(odd_documents, tokenizer_definitio
 
 
 def test_plan_uses_each_piece_once_and_fills_windows():
-    pieces = np.random.default_rng(1).integers(0, 500, packing.CLASSES + 1)
-    pieces[0] = 0
-    plan = packing.plan_windows(pieces)
+    sizes = packing.class_sizes(2048)
+    pieces = np.random.default_rng(1).integers(0, 500, len(sizes))
+    plan = packing.plan_windows(pieces, sizes)
     assert (sum(window * repeats for window, repeats in plan) == pieces).all()
-    classes = np.arange(packing.CLASSES + 1)
-    assert all(window @ classes <= packing.CLASSES for window, _ in plan)
+    assert all(window @ sizes <= 2048 for window, _ in plan)
     # No plan has fewer windows than the pieces fill, or than there are pieces over half a window.
-    least = max(pieces @ classes / packing.CLASSES, pieces[packing.CLASSES // 2 + 1:].sum())
+    least = max(pieces @ sizes / 2048, pieces[sizes > 1024].sum())
     assert sum(repeats for _, repeats in plan) <= 1.05 * least
 
 
+def test_places_lie_side_by_side():
+    pick = np.random.default_rng(2)
+    tables = [np.bincount(pick.integers(1, 2049, 5000), minlength=2049), np.bincount(pick.integers(1, 300, 5000), minlength=2049),
+              np.bincount([2] * 100_000, minlength=2049), np.bincount([70] * 5000 + [2048] * 3 + [1], minlength=2049), np.zeros(2049, np.int64)]
+    for pieces in tables:
+        length = np.repeat(np.arange(2049), pieces)
+        number = np.concatenate([np.arange(n) for n in pieces]).astype(np.int64)
+        sequence, offset = packing.Places(pieces).find(length, number)
+        order = np.lexsort((offset, sequence))
+        ends = (offset + length)[order]
+        new = np.append(True, sequence[order][1:] != sequence[order][:-1])[:len(order)]
+        assert (offset[order] == np.where(new, 0, np.append(0, ends[:-1])[:len(order)])).all() and (ends <= 2048).all()
+        windows = len(np.unique(sequence))
+        assert windows == (sequence.max() + 1 if len(sequence) else 0)
+        assert windows <= 1.05 * max(length.sum() / 2048, (length > 1024).sum()) + 1
+
+
 def test_least_squares_is_never_negative_and_exact_where_possible():
     a = np.array([[1.0, 1, 0], [0, 1, 1], [0, 0, 1]])
     assert np.allclose(packing.nonnegative_least_squares(a, a @ [2.0, 0, 3]), [2, 0, 3])
