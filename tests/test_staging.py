@@ -11,7 +11,7 @@ from almoner.plans import contact_planning, ingest, modelling, preparation
 
 def _copy(data_root, folder):
     for name in ("gift_ledger", "appeal_log", "gift_export_lines", "run_config"):
-        shutil.copy(os.path.join(data_root, "sf0.001", f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(data_root, "sf0.001", f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
