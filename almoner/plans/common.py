@@ -80,11 +80,17 @@ def _code_fingerprint() -> str:
     return digest.hexdigest()
 
 
-def stage(df: DataFrame, folder: str, name: str) -> DataFrame:
+def stage(df: DataFrame, folder: str, name: str, by: str | None = None) -> DataFrame:
     """Write ``df`` as the staged table ``name`` under ``folder`` and read it
     back, cutting the lineage so a lost executor recomputes from the table,
     not from the raw inputs. A table already complete there (a ``_SUCCESS``
-    marker) is reused, so a stopped run resumes from its last staged table."""
+    marker) is reused, so a stopped run resumes from its last staged table.
+
+    With ``by``, the table is kept in as many buckets of that column as the session has
+    shuffle partitions. Joins, windows and groups by it then read the table where it lies and
+    need no shuffle. The column must not have values with very many rows."""
+    if by:
+        return _stage_buckets(df, folder, name, by)
     path = f"{folder}/{name}"
     spark = df.sparkSession
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
@@ -94,6 +100,27 @@ def stage(df: DataFrame, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _stage_buckets(df: DataFrame, folder: str, name: str, by: str) -> DataFrame:
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{folder}/{name}-{buckets}-buckets"
+    table = f"almoner_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        (df.repartition(buckets, by).write.mode("overwrite").format("parquet").option("path", path)
+         .bucketBy(buckets, by).sortBy(by).saveAsTable(table))
+    elif not spark.catalog.tableExists(table):  # written by an earlier session
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS "
+                  f"LOCATION '{path}'")
+    return spark.table(table)
+
+
+def staged_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed gift ledger without copies, for jobs that read it more than once."""
+    return stage(tables.gifts(spark, data_dir), work_dir(spark, "ledger", input_state(spark, data_dir)), "gifts")
+
+
 _PANELS: dict[tuple, DataFrame] = {}
 
 
@@ -113,5 +140,5 @@ def staged_panel(spark: SparkSession, data_dir: str, cfg: RunConfig, gifts: Data
     key = (spark.sparkContext.applicationId, folder)
     if key not in _PANELS:
         panel = panel_rows(periods_for_run(spark, data_dir, cfg=cfg, gifts=gifts))
-        _PANELS[key] = stage(panel, folder, "panel")
+        _PANELS[key] = stage(panel, folder, "panel", by="donor_id")
     return _PANELS[key]

@@ -14,7 +14,7 @@ from almoner.functions.periods import period_end, period_label, period_start
 from almoner.operators import appeals as A
 from almoner.operators import gifts as G
 from almoner.operators import panel as P
-from almoner.plans.common import periods_for_run, run_config
+from almoner.plans.common import periods_for_run, run_config, staged_gifts
 from almoner.sources import tables
 
 CLEAN_COLUMNS = ["gift_id", "donor_id", "gift_ts", "period", "amount", "gift_type"]
@@ -38,7 +38,7 @@ def excluded_donors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis gift set of run 1."""
-    return G.clean_gifts(tables.gifts(spark, data_dir), run_config(spark, data_dir))
+    return G.clean_gifts(staged_gifts(spark, data_dir), run_config(spark, data_dir))
 
 
 def one_off_donors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def one_off_donors(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_one_off_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean gifts of donors who gave more than once."""
     cfg = run_config(spark, data_dir)
-    g = tables.gifts(spark, data_dir)
+    g = staged_gifts(spark, data_dir)
     return G.drop_one_off_donors(G.clean_gifts(g, cfg), G.one_off_donors(g, cfg))
 
 
@@ -57,7 +57,7 @@ def sample_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run 5's draw of a seeded share of donors from gifts cut at its cut-off."""
     cfg = run_config(spark, data_dir, 5)
     unsampled = cfg.replace(sample_fraction=1.0)
-    clean = G.clean_gifts(tables.gifts(spark, data_dir), unsampled)
+    clean = G.clean_gifts(staged_gifts(spark, data_dir), unsampled)
     return G.sample_gifts(clean, cfg.sample_fraction, cfg.seed)
 
 

@@ -62,14 +62,14 @@ def prepare(spark: SparkSession, data_dir: str, run_id: int = 1, cfg: RunConfig
     if key in _PREPARED:
         return _PREPARED[key]
     panel = staged_panel(spark, data_dir, cfg, gifts, source)
-    split = stage(assign_split(panel, cfg.test_size, cfg.seed), folder, "split")
+    split = stage(assign_split(panel, cfg.test_size, cfg.seed), folder, "split", by="donor_id")
     train_rows = P.training_panel(panel).join(split.filter(F.col("split") == "train"), "donor_id", "left_semi")
     stats = stage(S.fit_scalers(train_rows), folder, "scalers")
     scalers = S.load_scalers(stats)
     windows = WN.training_windows(P.training_panel(panel), scalers, cfg.window_size, cfg.time_step)
-    windows = stage(windows.join(split, "donor_id"), folder, "training_windows")
+    windows = stage(windows.join(split, "donor_id"), folder, "training_windows", by="donor_id")
     deploy = stage(WN.deployment_windows(panel, cfg.window_size, cfg.horizon, cfg.time_step, keep_q=True),
-                   folder, "deployment_windows")
+                   folder, "deployment_windows", by="donor_id")
     run = PreparedRun(cfg, folder, panel, split, scalers, windows, deploy,
                       tables.gifts(spark, data_dir) if gifts is None else gifts)
     _PREPARED[key] = run

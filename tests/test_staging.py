@@ -6,7 +6,8 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from almoner.plans import contact_planning, ingest, modelling, preparation
+from almoner.operators import model, windows
+from almoner.plans import common, contact_planning, ingest, modelling, preparation, training
 
 
 def _copy(data_root, folder):
@@ -37,3 +38,28 @@ def test_panel_over_merged_ledger(spark, data_root, scratch_dir):
     plain = preparation.donor_panel(spark, data)
     same = ingest.panel_from_merged_ledger(spark, data)
     assert same.exceptAll(plain).count() == plain.exceptAll(same).count() == 0
+
+
+def _shuffles(df):
+    """Parts of the plan that deal rows out anew."""
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_staged_tables_serve_work_by_donor_without_a_shuffle(spark, data_root):
+    run = training.prepare(spark, f"{data_root}/sf0.001")
+    assert not _shuffles(run.panel.join(run.split, "donor_id"))
+    assert not _shuffles(windows.deployment_windows(run.panel, 24, 12, "M"))
+    assert not _shuffles(windows.training_windows(run.panel, run.scalers, 24, "M"))
+    assert not _shuffles(windows.suffix_windows(run.panel, 24, "M"))
+    assert not _shuffles(model.window_features(run.windows))
+
+
+def test_buckets_are_found_again_by_another_session(spark, scratch_dir):
+    rows = spark.range(100).selectExpr("id % 7 donor_id", "id n")
+    first = common.stage(rows, scratch_dir, "rows", by="donor_id")
+    table = first.inputFiles()
+    for name in [t.name for t in spark.catalog.listTables() if t.name.startswith("almoner_")]:
+        if spark.table(name).inputFiles() == table:
+            spark.sql(f"DROP TABLE {name}")  # as a new session would not know it
+    again = common.stage(rows.limit(0), scratch_dir, "rows", by="donor_id")
+    assert again.count() == 100 and not _shuffles(again.groupBy("donor_id").count())
