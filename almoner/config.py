@@ -26,7 +26,8 @@ class RunConfig:
     ``cut_off_date`` is the first day of the last month of history; that whole
     month is included. ``frequency_lookback`` is the number of periods, the
     current one included, over which frequency and monetary value are taken;
-    by default 60 months, 4 quarters or 1 year.
+    by default 60 months, 4 quarters or 1 year. ``type_pattern`` is a regular expression
+    that ignores letter case unless ``type_regex`` or ``type_case_sensitive`` says otherwise.
     """
 
     run_id: int = 1
@@ -47,6 +48,8 @@ class RunConfig:
     upper_bound: int = 1
     seed: int = 42
     frequency_lookback: int | None = None
+    type_case_sensitive: bool = False
+    type_regex: bool = True
 
     def __post_init__(self) -> None:
         if self.time_step not in STEPS:

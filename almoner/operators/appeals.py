@@ -67,3 +67,28 @@ def appeal_exposure(counts: DataFrame, decay: float, step: str, last_p: Column |
 
 def with_period_date(df: DataFrame, step: str, p: str = "p", name: str = "period") -> DataFrame:
     return df.withColumn(name, period_start(F.col(p), step))
+
+
+def appeal_response(appeals: DataFrame, panel: DataFrame, totals: DataFrame) -> DataFrame:
+    """For every appeal code, how often its recipients gave in the month it was sent, beside
+    donors without an appeal in that month.
+
+    ``appeals`` is bound by ``bind_appeal_columns`` and names its code ``appeal``; ``panel`` has
+    the labelled months (donor_id, period, contacts, label), ``totals`` the money given (donor_id,
+    period, total). A donor counts once for a code and month, however often it was sent.
+    ``expected_rate`` is the mean, over these donor-months, of the share that gave among donors
+    without contacts in the same month; months without such donors are left out."""
+    month = period_start(period_of(F.col("appeal_ts"), "M"), "M")
+    sent = pin(appeals.select("appeal", "donor_id", month.alias("period")).distinct())
+    recipients = sent.select("appeal", "donor_id").distinct().groupBy("appeal").agg(F.count("donor_id").alias("recipients"))
+    quiet = panel.filter("contacts = 0").groupBy("period").agg(F.avg("label").alias("quiet_rate"))  # one row for each month
+    months = (sent.join(panel.select("donor_id", "period", "label"), ["donor_id", "period"])
+              .join(totals.select("donor_id", "period", "total"), ["donor_id", "period"], "left").join(F.broadcast(quiet), "period", "left"))
+    measured = months.groupBy("appeal").agg(
+        F.count(F.lit(1)).alias("donor_months"), F.sum("label").cast("long").alias("gave"), F.sum("total").alias("amount"),
+        F.avg("label").alias("response_rate"), F.avg("quiet_rate").alias("expected_rate"))
+    zero = F.lit(0).cast("long")
+    return recipients.join(measured, "appeal", "left").select(
+        "appeal", "recipients", F.coalesce("donor_months", zero).alias("donor_months"), F.coalesce("gave", zero).alias("gave"),
+        F.coalesce("amount", zero).cast("decimal(28,2)").alias("amount"), "response_rate", "expected_rate",
+        (F.col("response_rate") - F.col("expected_rate")).alias("lift"))

@@ -27,20 +27,51 @@ def nonzero(gifts: DataFrame) -> DataFrame:
     return gifts.filter(~F.col("amount").eqNullSafe(F.lit(0)))
 
 
-def type_flag(gift_type: Column, pattern: str, match_pattern: bool, exclude_nans: bool) -> Column:
+def type_matches(gift_type: Column, pattern: str, case_sensitive: bool = False, regex: bool = True) -> Column:
+    """Whether ``pattern`` is found anywhere in the type: as a regular expression,
+    or as it stands without ``regex``."""
+    quoted = pattern if regex else "\\Q" + pattern.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+    return gift_type.rlike(quoted if case_sensitive else "(?iu)" + quoted)
+
+
+def type_flag(gift_type: Column, pattern: str, match_pattern: bool, exclude_nans: bool, case_sensitive: bool = False,
+              regex: bool = True) -> Column:
     """Whether a gift's type makes its donor ineligible.
 
-    The pattern is searched anywhere in the type as a regular expression that
-    ignores letter case; the result is negated when ``match_pattern`` is
-    false. A null type is flagged exactly when ``exclude_nans`` is set.
+    The pattern is searched as in ``type_matches``; the result is negated when
+    ``match_pattern`` is false. A null type is flagged exactly when ``exclude_nans`` is set.
     """
-    found = gift_type.rlike("(?iu)" + pattern)
+    found = type_matches(gift_type, pattern, case_sensitive, regex)
     return F.when(gift_type.isNull(), F.lit(bool(exclude_nans))).otherwise(found == F.lit(bool(match_pattern)))
 
 
 def config_flag(cfg: RunConfig, gift_type: Column | None = None) -> Column:
-    return type_flag(F.col("gift_type") if gift_type is None else gift_type,
-                     cfg.type_pattern, cfg.match_pattern, cfg.exclude_nans)
+    return type_flag(F.col("gift_type") if gift_type is None else gift_type, cfg.type_pattern, cfg.match_pattern,
+                     cfg.exclude_nans, cfg.type_case_sensitive, cfg.type_regex)
+
+
+def preview_type_rules(gifts: DataFrame, patterns: list[str]) -> DataFrame:
+    """What each pattern would remove under every combination of the rule's four switches.
+
+    Types are matched once for each donor and type. A donor then is a few counts, from which
+    all combinations follow, so the ledger is read once however many rules there are."""
+    searches = [(p, case, regex) for p in patterns for case in (False, True) for regex in (False, True)]
+    types = considered_gifts(gifts).groupBy("donor_id", "gift_type").agg(F.count(F.lit(1)).alias("n"))
+    found = [F.sum(F.when(type_matches(F.col("gift_type"), *search), F.col("n")).otherwise(0)).alias(f"found_{k}") for k, search in enumerate(searches)]
+    donors = types.groupBy("donor_id").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("gift_type").isNull(), F.col("n")).otherwise(0)).alias("untyped"), *found)
+    rules = []
+    for k, (pattern, case, regex) in enumerate(searches):
+        for match in (False, True):
+            for untyped in (False, True):
+                flagged = F.col(f"found_{k}") if match else F.col("n") - F.col("untyped") - F.col(f"found_{k}")
+                rules.append(F.struct(
+                    F.lit(pattern).alias("type_pattern"), F.lit(match).alias("match_pattern"), F.lit(untyped).alias("exclude_nans"),
+                    F.lit(case).alias("case_sensitive"), F.lit(regex).alias("regex"), (flagged + F.col("untyped") if untyped else flagged).alias("flagged"), "n"))
+    switches = ["type_pattern", "match_pattern", "exclude_nans", "case_sensitive", "regex"]
+    kept = F.col("flagged") == 0
+    return donors.select(F.inline(F.array(*rules))).groupBy(*switches).agg(
+        F.sum("flagged").alias("flagged_gifts"), F.count_if(~kept).alias("removed_donors"), F.count_if(kept).alias("kept_donors"),
+        F.sum(F.when(kept, F.col("n")).otherwise(0)).alias("kept_gifts"))
 
 
 def flag_gifts_for_runs(gifts: DataFrame, runs: list[RunConfig]) -> DataFrame:

@@ -16,12 +16,23 @@ generators over rows partitioned by donor.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.functions.lineage import pin
 from almoner.functions.periods import period_start, season_codes
+from almoner.functions.ranking import sorted_rank
 from almoner.operators.scaling import FeatureScale
 
+# Workers need not have this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEATURES = ["season_1", "season_2", "recency", "frequency", "monetary", "exposure", "is_padded",
             "recent_gift"]
 TRAINING_COLUMNS = ["donor_id", "window_id", "pos", "period", "is_padded", "recent_gift", "label",
@@ -156,6 +167,29 @@ def pack_sequences(windows: DataFrame) -> DataFrame:
                     F.transform("_rows", lambda r: r["l"]).alias("y"))
 
 
+def window_matrices(windows: DataFrame, least: int = 1000) -> DataFrame:
+    """Whole windows as bytes, for models outside Spark: (block_id, donor_ids, matrix).
+
+    ``windows`` has one window per donor. A block holds ``least`` to ten times as many donors, or
+    all where there are fewer; ``matrix`` holds for each of them, in the order of ``donor_ids``, its rows by
+    ``pos`` with the values of ``FEATURES`` as 4-byte little-endian numbers."""
+    donors = pin(sorted_rank(windows.select("donor_id").distinct(), [F.col("donor_id")], "_rank", keep=pin))
+    blocks = F.greatest(F.floor(F.count(F.lit(1)) / (5 * least)), F.lit(1)).alias("_blocks")
+    size = donors.agg(F.count(F.lit(1)).alias("_n"), blocks)  # one row
+    placed = donors.crossJoin(F.broadcast(size)).select("donor_id", F.expr("(_rank - 1) * _blocks div _n").alias("block_id"))
+
+    def pack(block: pa.Table) -> pa.Table:
+        order = pc.sort_indices(block, [("donor_id", "ascending"), ("pos", "ascending")])
+        block = block.take(order)
+        values = np.stack([block.column(name).to_numpy() for name in FEATURES], axis=1).astype("<f4")
+        donors = pc.unique(block.column("donor_id"))
+        return pa.table({"block_id": block.column("block_id")[:1], "donor_ids": pa.array([donors.to_pylist()], pa.list_(pa.int64())),
+                         "matrix": pa.array([values.tobytes()], pa.binary())})
+
+    rows = windows.join(placed, "donor_id").select("block_id", "donor_id", "pos", *[F.col(name).cast("double").alias(name) for name in FEATURES])
+    return rows.groupBy("block_id").applyInArrow(pack, "block_id long, donor_ids array<long>, matrix binary")
+
+
 def padded_runs(trace: DataFrame) -> DataFrame:
     """Maximal runs of padded rows within each trace page: (page, start,
     end, rows), by the gaps-and-islands difference ``idx - row_number``."""

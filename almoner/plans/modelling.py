@@ -6,7 +6,7 @@ Each function takes (spark, data_dir) and works under run 1's settings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.config import RunConfig
@@ -86,6 +86,17 @@ def deployment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return WN.deployment_windows(panel, cfg.window_size, cfg.horizon, cfg.time_step)
 
 
+def donor_window_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every plannable donor's window as the model sees it without further contacts, packed by blocks of donors."""
+    panel, cfg = panel_with_ordinal(spark, data_dir)
+    windows = WN.deployment_windows(panel, cfg.window_size, cfg.horizon, cfg.time_step)
+    last = cfg.window_size - cfg.horizon
+    known = F.max(F.when(F.col("pos") == last, F.col("exposure"))).over(Window.partitionBy("donor_id"))
+    fading = F.when(F.col("pos") > last, known * F.pow(F.lit(cfg.decay_coefficient), F.col("pos") - last)).otherwise(F.col("exposure"))
+    windows = windows.withColumn("exposure", fading).withColumn("is_padded", F.lit(0)).drop("contacts", "label")
+    return WN.window_matrices(S.scale_columns(windows, _scalers(spark, data_dir)))
+
+
 def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return WN.window_stats(training_windows(spark, data_dir), deployment_windows(spark, data_dir))
 

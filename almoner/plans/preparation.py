@@ -14,7 +14,7 @@ from almoner.functions.periods import period_end, period_label, period_start
 from almoner.operators import appeals as A
 from almoner.operators import gifts as G
 from almoner.operators import panel as P
-from almoner.plans.common import periods_for_run, run_config, staged_gifts
+from almoner.plans.common import periods_for_run, run_config, staged_gifts, staged_panel
 from almoner.sources import tables
 
 CLEAN_COLUMNS = ["gift_id", "donor_id", "gift_ts", "period", "amount", "gift_type"]
@@ -31,6 +31,12 @@ def flag_excluded_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.flag_gifts_for_runs(tables.gifts(spark, data_dir), runs)
 
 
+def preview_type_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the type pattern of every run would remove under each setting of the rule's switches."""
+    runs = all_run_configs(tables.read_table(spark, data_dir, "run_config"))
+    return G.preview_type_rules(tables.gifts(spark, data_dir), sorted({c.type_pattern for c in runs}))
+
+
 def excluded_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Donors removed by the type rule, with their flagged and total gifts."""
     return G.excluded_donors(tables.gifts(spark, data_dir), run_config(spark, data_dir))
@@ -88,6 +94,12 @@ def appeal_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
                     "contacts", "exposure")
 
 
+def appeal_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the recipients of every appeal gave in its month, beside donors who got none."""
+    panel = P.training_panel(staged_panel(spark, data_dir, run_config(spark, data_dir)))
+    return A.appeal_response(tables.appeals(spark, data_dir), panel, period_totals(spark, data_dir))
+
+
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean gifts per donor and month: count of amounts, sum, latest time."""
     dp = periods_for_run(spark, data_dir, with_appeals=False)

@@ -1,15 +1,14 @@
 """The ranked contact-plan report as CSV files.
 
 One folder per horizon and segment (everyone, one-off donors, repeat
-donors); a segment with no donors gets no folder. Rows are written sorted by
-horizon, segment and rank; the sort range-partitions the rows, so a large
-segment is written by several tasks as consecutive part files whose names
-follow rank order, never funnelled through one task.
+donors), with exactly one CSV file; a segment with no donors gets no folder. Tasks turn
+figures into text side by side. One task for each file then only sorts the finished lines
+by rank, on disk where they are many, and writes them out.
 
 Columns: the donor id, latest recency and confidence unformatted; the
 six objective figures with ten decimals; one column per planned month
 (its label) with the contacts to one decimal; one column per planned month,
-``<label> (default and optimal probability comparison)``, holding
+``<label> probability without and with the plan``, holding
 ``default ---> optimal`` probabilities with ten decimals.
 """
 
@@ -26,7 +25,7 @@ FIXED = ["donor_id", "latest_recency", "confidence", *FIGURES]
 
 
 def comparison_name(label: str) -> str:
-    return f"{label} (default and optimal probability comparison)"
+    return f"{label} probability without and with the plan"
 
 
 def format_report(report: DataFrame, labels: list[str]) -> DataFrame:
@@ -43,16 +42,16 @@ def format_report(report: DataFrame, labels: list[str]) -> DataFrame:
 
 def write_report(report: DataFrame, path: str, labels: list[str]) -> None:
     """Write the report (one horizon; a ``segment`` column) as ranked CSV."""
-    text = format_report(report, labels)
-    (text.orderBy("horizon", "segment", "rank").drop("rank")
+    # Pinned, since a horizon that is the same on all rows would otherwise drop out of the sort that keeps ranks in order.
+    text = pin(format_report(report, labels))
+    (text.repartition("horizon", "segment").sortWithinPartitions("horizon", "segment", "rank").drop("rank")
      .write.mode("overwrite").partitionBy("horizon", "segment").option("header", True).csv(path))
 
 
 def read_report(spark: SparkSession, path: str, labels: list[str]) -> DataFrame:
     """The written report's lines as text: horizon, segment, position (the
-    line's place in its segment, from 1), the fixed columns, and the contacts
-    and comparisons of the planned months as arrays. A long segment's part
-    files count as one file."""
+    line's place in its file, from 1), the fixed columns, and the contacts
+    and comparisons of the planned months as arrays."""
     text = [*FIXED, *labels, *(comparison_name(label) for label in labels)]
     schema = ", ".join(f"`{name}` string" for name in text) + ", horizon int, segment string"
     table = spark.read.schema(schema).option("header", True).csv(path)
