@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.config import RunConfig
+from almoner.functions.lineage import pin
 from almoner.functions.ranking import hash_rank
 from almoner.operators import panel as P
 from almoner.operators import scaling as S
@@ -106,11 +107,13 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffle_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Packed windows in a seeded pseudo-random order."""
+    """Packed windows in a seeded pseudo-random order. Only their keys are ranked; the
+    matrices then join them by donor."""
     cfg = run_config(spark, data_dir)
-    packed = pack_sequences(spark, data_dir)
-    ranked = hash_rank(packed, ["donor_id", "window_id"], cfg.seed, rank_col="shuffle_rank")
-    return ranked.select("shuffle_rank", "donor_id", "window_id", "x", "y")
+    windows = training_windows(spark, data_dir)
+    keys = windows.filter(F.col("pos") == 0).select("donor_id", "window_id")
+    ranked = pin(hash_rank(keys, ["donor_id", "window_id"], cfg.seed, rank_col="shuffle_rank"))
+    return WN.pack_sequences(windows).join(ranked, ["donor_id", "window_id"]).select("shuffle_rank", "donor_id", "window_id", "x", "y")
 
 
 def suffix_windows(spark: SparkSession, data_dir: str) -> DataFrame:
