@@ -10,6 +10,7 @@ instead of recomputing the panel.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import uuid
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.config import RunConfig
+from almoner.config import RunConfig, all_run_configs
 from almoner.functions.ranking import hash_rank
 from almoner.operators import gifts as G
 from almoner.operators import model as M
@@ -236,6 +237,20 @@ def train_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                               F.col("value").alias("balanced_accuracy"))
 
 
+def compare_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved run prepared and trained on all of its donors: the size of its labelled panel
+    and how well its model tells who gives, on real months of held-out donors."""
+    def measure(cfg: RunConfig) -> DataFrame:
+        run = prepare(spark, data_dir, cfg=cfg.replace(sample_fraction=1.0))
+        size = P.training_panel(run.panel).agg(
+            F.count_distinct("donor_id").alias("donors"), F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("positives"))
+        quality = M.balanced_accuracy(scored_windows(run, train(spark, run))).filter("split = 'test' and slice = 'unpadded'")
+        return size.join(quality.select(F.col("value").alias("balanced_accuracy")), how="left").select(F.lit(cfg.run_id).cast("long").alias("run_id"), "*")
+
+    runs = all_run_configs(tables.read_table(spark, data_dir, "run_config"))
+    return functools.reduce(DataFrame.unionByName, map(measure, runs))
+
+
 def history_scores(run: PreparedRun, tm: TrainedModel, deploy: DataFrame | None = None) -> DataFrame:
     """Deployment window rows scored with the padding flag cleared."""
     return M.score(scaled_deployment(run, deploy), tm.coef)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import itertools
 import json
 import posixpath
 import re
@@ -39,6 +40,7 @@ APPEAL_COLUMNS = ("constituent_id", "date", "appeal", "channel")
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+BATCH_ROWS = 10_000
 _EPOCH = dt.datetime(1899, 12, 30)
 _CELL = re.compile(r"([A-Z]+)([0-9]+)")
 
@@ -93,17 +95,20 @@ def _number_text(v: str) -> str:
     return str(int(f)) if f.is_integer() and abs(f) < 2 ** 53 else v
 
 
-def parse_workbook(content: bytes) -> list[list[str | None]]:
-    """The first sheet's rows as lists of cell text (date cells as ISO
-    timestamps), header row first."""
+def parse_workbook(content: bytes) -> Iterator[list[str | None]]:
+    """The first sheet's rows, one after the other, as lists of cell text (date cells
+    as ISO timestamps), header row first. The sheet is never held as a whole."""
     z = zipfile.ZipFile(io.BytesIO(content))
     shared = []
     if "xl/sharedStrings.xml" in z.namelist():
         shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
     dates = _date_styles(z)
-    sheet = ET.fromstring(z.read(_first_sheet(z)))
-    rows = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
+    table = None
+    for event, row in ET.iterparse(z.open(_first_sheet(z)), events=("start", "end")):
+        if event == "start" and row.tag == f"{{{_NS['m']}}}sheetData":
+            table = row
+        if event == "start" or row.tag != f"{{{_NS['m']}}}row":
+            continue
         cells: dict[int, str | None] = {}
         for c in row.findall("m:c", _NS):
             m = _CELL.match(c.get("r", ""))
@@ -127,37 +132,33 @@ def parse_workbook(content: bytes) -> list[list[str | None]]:
                 val = v.text
             cells[idx] = val
         width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+        yield [cells.get(i) for i in range(width)]
+        table.clear()  # forget the rows that were read
 
 
 def _reader(columns: tuple[str, ...], others: bool = False):
+    def rows_of(path: str, content: bytes) -> Iterator[tuple]:
+        rows = parse_workbook(content)
+        header = [(h or "").strip().lower() for h in next(rows, [])]
+        lacking = [name for name in columns if name.strip().lower() not in header]
+        if header and lacking:
+            raise ValueError(f"{path} has no column {', '.join(map(repr, lacking))}; its header names {header}")
+        places = [header.index(name.strip().lower()) for name in columns] if header else []
+        rest = [i for i in range(len(header)) if i not in places]
+        for number, row in enumerate(rows, start=2):
+            if any(v not in (None, "") for v in row):
+                cells = [row[p] or None if p < len(row) else None for p in places]
+                if others:
+                    cells.append(json.dumps([row[i] or None if i < len(row) else None for i in rest]))
+                yield (path, number, *cells)
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["file_name", "row_no", *columns, *(["others"] if others else [])]
         for b in batches:
             for path, content in zip(b["path"], b["content"]):
-                rows = parse_workbook(bytes(content))
-                if not rows:
-                    continue
-                header = [(h or "").strip().lower() for h in rows[0]]
-                wanted = {name: name.strip().lower() for name in columns}
-                pos = {name: header.index(key) if key in header else None for name, key in wanted.items()}
-                rest = [i for i in range(len(header)) if i not in pos.values()]
-                out = {"file_name": [], "row_no": []}
-                out.update({name: [] for name in columns})
-                if others:
-                    out["others"] = []
-                for i, r in enumerate(rows[1:], start=2):
-                    if not any(v not in (None, "") for v in r):
-                        continue
-                    out["file_name"].append(path)
-                    out["row_no"].append(i)
-                    for name in columns:
-                        p = pos[name]
-                        v = r[p] if p is not None and p < len(r) else None
-                        out[name].append(None if v == "" else v)
-                    if others:
-                        out["others"].append(json.dumps([r[i] or None if i < len(r) else None for i in rest]))
-                yield pd.DataFrame(out)
+                rows = rows_of(path, bytes(content))
+                while part := list(itertools.islice(rows, BATCH_ROWS)):
+                    yield pd.DataFrame(part, columns=names)
     return read
 
 
@@ -166,16 +167,15 @@ def read_workbooks(spark: SparkSession, path: str, columns: tuple[str, ...] = GI
     """Rows of every ``.xlsx`` workbook under ``path`` (a folder or glob):
     ``file_name``, ``row_no`` and the requested columns as text, the date
     column, if named, as a timestamp. With ``others``, a text of that name holds
-    all remaining cells of the row. Files are spread over tasks one by one."""
+    all remaining cells of the row. The scan deals whole files out to tasks by their size, and
+    nothing is shuffled. A workbook without a requested column stops the job with its name."""
     # Ship the parser with the task, so executors need not have this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    # One task per few files, however unevenly the scan packed them.
-    n = max(spark.sparkContext.defaultParallelism, files.select("path").count() // 4, 1)
     schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("row_no", T.IntegerType())]
                           + [T.StructField(c, T.StringType()) for c in (*columns, *(["others"] if others else []))])
-    rows = files.repartition(n, "path").mapInPandas(_reader(tuple(columns), others), schema)
+    rows = files.mapInPandas(_reader(tuple(columns), others), schema)
     return rows if date_col is None else rows.withColumn(date_col, F.to_timestamp_ntz(F.col(date_col)))
 
 

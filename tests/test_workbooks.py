@@ -2,9 +2,13 @@
 numeric ids, date serials, a text date, an empty row and reordered columns."""
 
 import datetime as dt
+import io
 import os
+import tracemalloc
 import zipfile
 
+import pytest
+
 from almoner.sources.workbooks import parse_workbook, read_workbooks, typed_gifts
 
 M = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -42,7 +46,7 @@ def test_parse_workbook(scratch_dir):
     path = os.path.join(scratch_dir, "a.xlsx")
     _write(path)
     with open(path, "rb") as f:
-        rows = parse_workbook(f.read())
+        rows = list(parse_workbook(f.read()))
     assert rows[0] == ["constituent_id", "gift_id", "date", "type", "amount"]
     assert rows[1] == ["1001", "7", "2023-07-01 12:00:00", "Donación", "$1,250.00"]
     assert rows[2] == []
@@ -57,3 +61,26 @@ def test_read_workbooks_in_parallel(spark, scratch_dir):
     r = sorted(got, key=lambda r: (r.file_name, r.row_no))[0]
     assert (r.gift_id, r.constituent_id, r.date, r.amount, r.type) == (
         7, 1001, dt.datetime(2023, 7, 1, 12), "$1,250.00", "Donación")
+
+
+def test_a_workbook_without_a_wanted_column_is_named(spark, scratch_dir):
+    _write(os.path.join(scratch_dir, "a.xlsx"))
+    with pytest.raises(Exception, match="a.xlsx has no column 'sum'"):
+        read_workbooks(spark, scratch_dir, ("gift_id", "sum"), date_col=None).collect()
+
+
+def test_memory_stays_flat_as_a_sheet_grows():
+    def peak(n):
+        rows = "".join(f'<row r="{k}"><c r="A{k}"><v>{k}</v></c><c r="B{k}" t="str"><v>made up {k}</v></c></row>' for k in range(1, n))
+        book = io.BytesIO()
+        with zipfile.ZipFile(book, "w", zipfile.ZIP_DEFLATED) as z:
+            z.writestr("xl/workbook.xml", WORKBOOK)
+            z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{M}"><sheetData>{rows}</sheetData></worksheet>')
+        content = book.getvalue()
+        tracemalloc.start()
+        assert sum(1 for _ in parse_workbook(content)) == n - 1
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return used
+
+    assert peak(50_000) < 1.5 * peak(5_000)
