@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.llm import components, languages, licenses, mixing, near_duplicates, text_model
+from almoner.llm.license_texts import KEY_PHRASES, LICENSE_TEXTS
 
 
 def _words(text):
@@ -101,6 +102,40 @@ def test_license_places(spark, odd_documents):
     assert licenses.scan_licenses(odd_documents).count() == odd_documents.count()
 
 
+def test_license_texts_are_found_by_their_rare_words(spark):
+    isc, mit = (" ".join(LICENSE_TEXTS[k].split()) for k in ("isc", "mit"))
+    cut = isc.replace("with or without fee", "without fee")  # lacks the key phrase
+    texts = {  # made up for the test around the licences' own words
+        "isc": "some code here # " + isc.replace("THE AUTHOR DISCLAIMS", "JOAN DOE AND HER FRIENDS DISCLAIM"),
+        "mit": "/* Copyright 2001 A. Person */ " + mit.replace(" the ", "\n * the ") + " int main() {}",
+        "isc,mit": isc + " word" * 5000 + " " + mit,
+        "": cut,
+    }
+    alone = KEY_PHRASES["mit"] + " word" * 50 + " " + " ".join(sorted(mit.lower().split()))  # the words, out of order
+    rows = [(k, text) for k, text in enumerate([*texts.values(), alone, KEY_PHRASES["isc"]])]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == [*texts, "", ""]
+    assert all(r.n_base == 0 and r.base_labels == "" for r in found)
+
+
+def test_license_phrases_equal_a_plain_search(spark):
+    import random
+    import re
+
+    draw = random.Random(3)
+    words = "all rights reserved cc by general public license GPL Cc-By ALL é".split()
+    texts = [" ".join(draw.choice(words) for _ in range(draw.randrange(60))) for _ in range(200)]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    for row in licenses.scan_licenses(docs).collect():
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[row.doc_id].lower())
+        hits = [(k, label) for label, p in phrases.items() for k in range(len(own)) if own[k:k + len(p)] == p]
+        starts = [k for k, _ in hits]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == (
+            len(own), len(hits), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in hits})))
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
 def test_text_scores(spark, odd_documents):
     import math
     from collections import Counter
