@@ -80,3 +80,24 @@ def test_objectives_and_confidence(spark):
     assert got[:3] == pytest.approx([0.626332, 0.481794, 0.048179], abs=1e-6)
     none = spark.range(1).select(M.confidence(F.lit(None).cast("double"), 0, 24).alias("c")).first().c
     assert none == pytest.approx(0.071326, abs=1e-6)
+
+
+def test_every_plan_is_scored_as_by_brute_force(spark):
+    inputs, rows = _inputs(spark, 4, donors=3)
+    found = {(r.donor_id, tuple(r.contacts)): r for r in PL.score_all_plans(inputs, 4, 0, 2, 5, 0.8).collect()}
+    assert len(found) == 3 * PL.plan_count(4, 0, 2, 5)
+    for donor, a, b, x in rows:
+        for plan in [(0, 0, 0, 0), (2, 1, 0, 2), (1, 0, 2, 1)]:
+            exposure = [x]
+            for c in plan[1:]:
+                exposure.append(0.8 * exposure[-1] + c)
+            probs = [1 / (1 + math.exp(-(a[k] + b[k] * e))) for k, e in enumerate(exposure)]
+            row = found[donor, plan]
+            assert row.exposure == pytest.approx(exposure) and row.probs == pytest.approx(probs)
+            assert row.mean == pytest.approx(sum(probs) / 4)
+
+
+def test_a_search_never_lists_its_plans_as_rows(spark):
+    inputs, _ = _inputs(spark, 6)
+    for found in (PL.best_plan_numbers(inputs, 6, 0, 1, 3, 0.8, "rms"), PL.best_by_budget(inputs, 6, 0.8, "rms", 6).filter("budget = 0")):
+        assert "explode(sequence(0, " not in found._jdf.queryExecution().toString()
