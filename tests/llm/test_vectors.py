@@ -41,3 +41,12 @@ def test_search_finds_the_nearest(spark):
         hits += sum(r.score >= np.sort(cosines)[-5] - 1e-12 for r in own)
     assert hits >= 0.9 * len(rows) and not any(r.query_id >= 900 or r.vec_id >= 900 for r in rows)
     assert neighbour_graph.nearest_rows(table.limit(0), lambda i: i >= 0).count() == 0
+
+
+def test_blocks_are_sent_to_few_tasks(spark, monkeypatch):
+    """Many small blocks in few groups still find every link."""
+    table, unit = _table(spark)
+    monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 16)
+    monkeypatch.setattr(near_vectors, "GROUPS", 3)
+    found = {r.vec_id: r.n_links for r in near_vectors.near_vectors(table).collect()}
+    assert [found[k] for k in range(len(unit))] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
