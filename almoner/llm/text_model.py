@@ -132,6 +132,30 @@ class Trie:
         return result
 
 
+class Slots:
+    """Finds keys in a sorted table. Most have a slot to themselves, where one look is enough; only those that share one are searched for."""
+
+    def __init__(self, table: np.ndarray):
+        self.table = table
+        bits = (4 * len(table) + 1).bit_length()
+        self.shift = np.uint64(64 - bits)
+        self.at = np.full(1 << bits, -1, np.int32)
+        self.at[self._slot(table)] = np.arange(len(table))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's place in the table, and whether it is there."""
+        if not len(self.table):
+            return np.zeros(len(keys), np.int32), np.zeros(len(keys), bool)
+        at = self.at[self._slot(keys)]
+        known = self.table[at] == keys
+        shared = np.flatnonzero(~known & (at >= 0))
+        at[shared], known[shared] = Trie._find(self.table, keys[shared])
+        return at, known
+
+
 def _string_scores(counts: DataFrame, uses: DataFrame) -> DataFrame:
     """(key, n, value) for each string of ``uses`` (key, n): log10 of its
     probability by all strings of ``counts`` (key, n)."""
@@ -192,24 +216,24 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     *frequent_strings, least_string = _most_frequent(all_strings, FREQUENT_STRINGS)
     shared = spark.sparkContext.broadcast((frequent_words, frequent_strings))
 
-    def looked_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, per_text: np.ndarray, complete: bool) -> tuple:
+    def looked_up(slots: Slots, found: np.ndarray, keys: np.ndarray, per_text: np.ndarray, complete: bool) -> tuple:
         """Each text's number of keys in the table, the sum of their values, and its other keys unless the table has all there are."""
-        at, known = Trie._find(table[0], keys)
-        values = np.where(known, table[1][at], 0.0) if len(table[0]) else np.zeros(len(keys))
+        at, known = slots.find(keys)
+        values = np.where(known, found[at], 0.0) if len(found) else np.zeros(len(keys))
         rare = ~known if not complete else np.zeros(len(keys), bool)
         ends = np.append(0, np.cumsum(sums_by_text(rare.astype(np.int64), per_text)))
         return (pa.array(sums_by_text(known.astype(np.int64), per_text)), pa.array(sums_by_text(values, per_text)),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[rare].view(np.int64))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent_words, frequent_strings = shared.value
+        frequent_words, frequent_strings = ((Slots(keys), values) for keys, values in shared.value)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for i, j, data, offsets in slices(batch.column(1)):
                 starts, ends, per_text = words(data, offsets)
                 hashes = np.insert(span_hashes(data, starts, ends, lower=True), np.cumsum(per_text), np.uint64(END_WORD))
-                known, logs, rare_words = looked_up(frequent_words, hashes, per_text + 1, not least_word)
-                _, value, rare_strings = looked_up(frequent_strings, context_keys(data, offsets), np.diff(offsets) + 1, not least_string)
+                known, logs, rare_words = looked_up(*frequent_words, hashes, per_text + 1, not least_word)
+                _, value, rare_strings = looked_up(*frequent_strings, context_keys(data, offsets), np.diff(offsets) + 1, not least_string)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + j - i)), batch.column(0).slice(i, j - i), pa.array(per_text.astype(np.int64) + 1),
                      known, logs, value, rare_words, rare_strings],

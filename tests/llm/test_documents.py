@@ -164,3 +164,12 @@ def test_text_scores_use_every_string_of_the_training_texts(spark):
     whole = text_model.Trie(strings, counts)
     for row in text_model.score_texts(docs, docs.filter("doc_id > 0")).collect():
         assert row.score == pytest.approx(whole.log10(keys[row.doc_id]).sum(), rel=1e-6)
+
+
+def test_slots_find_what_a_search_finds():
+    rng = np.random.default_rng(1)
+    table = np.unique(rng.integers(0, 1 << 48, 5000).astype(np.uint64))
+    keys = np.concatenate([table[::3], rng.integers(0, 1 << 48, 5000).astype(np.uint64), table[-1:]])
+    at, known = text_model.Slots(table).find(keys)
+    assert (known == np.isin(keys, table)).all() and (table[at[known]] == keys[known]).all()
+    assert not text_model.Slots(table[:0]).find(keys)[1].any()
