@@ -54,6 +54,16 @@ def test_staged_tables_serve_work_by_donor_without_a_shuffle(spark, data_root):
     assert not _shuffles(model.window_features(run.windows))
 
 
+def test_training_windows_are_kept_once_and_packed(spark, data_root):
+    run = training.prepare(spark, f"{data_root}/sf0.001")
+    training.train(spark, run)
+    staged = os.listdir(run.folder.removeprefix("file:"))
+    assert len([name for name in staged if "windows" in name]) == 2  # for training and for planning
+    want = windows.training_windows(run.panel.filter("label is not null"), run.scalers, 24, "M").join(run.split, "donor_id")
+    found = run.windows.select(*want.columns)
+    assert found.exceptAll(want).count() == want.exceptAll(found).count() == 0
+
+
 def test_buckets_are_found_again_by_another_session(spark, scratch_dir):
     rows = spark.range(100).selectExpr("id % 7 donor_id", "id n")
     first = common.stage(rows, scratch_dir, "rows", by="donor_id")
