@@ -107,4 +107,4 @@ def panel_from_files(spark: SparkSession, gift_files: str, appeal_files: str, na
     gifts = typed(gift_files, {"gift_id": names.gift_id, "constituent_id": names.donor_id, "date": names.gift_date,
                                "amount": names.amount, "type": names.gift_type})
     appeals = typed(appeal_files, {"constituent_id": names.donor_id, "date": names.appeal_date})
-    return P.donor_panel(P.donor_periods(tables.bind_gift_columns(gifts), tables.bind_appeal_columns(appeals), cfg))
+    return P.donor_panel(P.donor_periods(tables.bind_gift_columns(gifts, copies=True), tables.bind_appeal_columns(appeals), cfg, dedupe=True))

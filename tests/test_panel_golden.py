@@ -72,6 +72,14 @@ def test_golden_panel(spark):
     assert got == sorted(PANEL)
 
 
+def test_copies_of_gifts_are_removed_where_they_are_counted(spark):
+    raw = spark.createDataFrame([(i % 2, 1, dt.datetime(2023, 1, 5 + i % 2), "5", "Donation") for i in range(6)],
+                                "gift_id long, constituent_id long, date timestamp_ntz, amount string, type string")
+    stats = P.gift_period_stats(bind_gift_columns(raw, copies=True), CFG, dedupe=True)
+    assert stats._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [(r.rows_all, r.n, r.total) for r in stats.collect()] == [(2, 2, 10)]
+
+
 def test_golden_exclusion_and_one_offs(spark):
     gifts, _ = _frames(spark)
     excluded = {r.donor_id for r in G.excluded_donors(gifts, CFG).collect()}
