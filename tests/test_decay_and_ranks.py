@@ -31,6 +31,20 @@ def test_decayed_sum_matches_recurrence(spark, decay):
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
 
 
+@pytest.mark.parametrize("decay", [0.0, 0.3, 0.9, 1.0])
+def test_decayed_sum_needs_no_rows_where_nothing_is_added(spark, decay):
+    rnd = random.Random(9)
+    added = {(donor, i): rnd.choice([1, 2, 5]) for donor in range(4) for i in range(900) if rnd.random() < 0.02}
+    df = spark.createDataFrame([(*key, x) for key, x in added.items()], "donor_id long, i long, x long").repartition(3)
+    got = {(r.donor_id, r.i): r.v for r in with_decayed_sum(df, F.col("x"), F.col("i"), decay, "donor_id", "i", "v").collect()}
+    assert set(got) == set(added)
+    for donor in range(4):
+        v = 0.0
+        for i in range(900):
+            v = decay * v + added.get((donor, i), 0)
+            assert (donor, i) not in got or got[donor, i] == pytest.approx(v, rel=1e-12)
+
+
 def test_hash_rank_is_a_partition_independent_permutation(spark):
     df = spark.range(5000).withColumnRenamed("id", "donor_id")
     a = {r.donor_id: r["rank"] for r in hash_rank(df.repartition(1), ["donor_id"], 42).collect()}
