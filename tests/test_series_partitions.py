@@ -12,6 +12,13 @@ def test_partitions_follow_the_length_of_the_series(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 20
 
 
+def test_counting_keeps_as_many_partitions_as_shuffles_have(spark):
+    appeals = spark.range(50).selectExpr("id donor_id", "timestamp_ntz'2024-05-01 00:00:00' + make_dt_interval(id) appeal_ts", "string(id) appeal")
+    counts = A.appeal_counts(appeals, "M")
+    assert counts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert counts.count() == 50
+
+
 def test_padding_keeps_rows_where_they_are(spark):
     panel = spark.createDataFrame([(d, q, 0.0, 1.0, q, 1, 5.0, 1, 0.5, 1) for d in range(5) for q in range(30)],
                                   "donor_id long, q int, season_1 double, season_2 double, recency long, frequency long, monetary double, "
