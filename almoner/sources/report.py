@@ -42,8 +42,8 @@ def format_report(report: DataFrame, labels: list[str]) -> DataFrame:
 
 def write_report(report: DataFrame, path: str, labels: list[str]) -> None:
     """Write the report (one horizon; a ``segment`` column) as ranked CSV."""
-    # Pinned, since a horizon that is the same on all rows would otherwise drop out of the sort that keeps ranks in order.
-    text = pin(format_report(report, labels))
+    # A horizon given as a constant would drop out of the sort that keeps ranks in order, so it is tied to the rank.
+    text = format_report(report, labels).withColumn("horizon", F.when(F.col("rank").isNotNull(), F.col("horizon")))
     (text.repartition("horizon", "segment").sortWithinPartitions("horizon", "segment", "rank").drop("rank")
      .write.mode("overwrite").partitionBy("horizon", "segment").option("header", True).csv(path))
 

@@ -64,6 +64,14 @@ def test_training_windows_are_kept_once_and_packed(spark, data_root):
     assert found.exceptAll(want).count() == want.exceptAll(found).count() == 0
 
 
+def test_plans_are_kept_once_and_ranked_without_them(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    contact_planning.plan_contacts(spark, data)
+    folder = training.prepare(spark, data).folder
+    ranked = [name for name in os.listdir(folder.removeprefix("file:")) if name.startswith("report_rank")]
+    assert ranked and all("contacts" not in spark.read.parquet(f"{folder}/{name}").columns for name in ranked)
+
+
 def test_buckets_are_found_again_by_another_session(spark, scratch_dir):
     rows = spark.range(100).selectExpr("id % 7 donor_id", "id n")
     first = common.stage(rows, scratch_dir, "rows", by="donor_id")
